@@ -1,0 +1,133 @@
+"""One job per published query: each takes a session and the folder holding the feeds.
+
+These are the functions a scheduler (or a user at a shell) calls. Each reads the tables it
+needs from ``source_dir`` (one ``<table>.parquet`` per feed) with their declared schemas, runs
+the plan and returns the result DataFrame without collecting it. Fixed parameters (as-of dates,
+the watched warehouse) are the documented defaults of the build; the library functions they
+call take them as arguments.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.functions.text import clean_text_columns
+from strata.plans import marts
+from strata.plans.layers import Layers, bronze
+from strata.sources.feeds import read_declared
+
+AS_OF = marts.DEFAULT_AS_OF
+
+
+def _silver(spark: SparkSession, source_dir: str) -> Layers:
+    return Layers(spark, source_dir)
+
+
+# Bronze and silver -----------------------------------------------------------------------
+
+def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer feed, every row and column, on its declared schema."""
+    return bronze(read_declared(spark, source_dir, "raw_customer"), "bronze_customers")
+
+
+def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order feed, every row and column, on its declared schema."""
+    return bronze(read_declared(spark, source_dir, "raw_orders"), "bronze_orders")
+
+
+def bronze_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order-line feed, every row and column, on its declared schema."""
+    return bronze(read_declared(spark, source_dir, "raw_lineitem"), "bronze_lineitems")
+
+
+def bronze_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw part catalog feed, every row and column, on its declared schema."""
+    return bronze(read_declared(spark, source_dir, "raw_part"), "bronze_parts")
+
+
+def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers: six renamed columns, name and segment normalized."""
+    return _silver(spark, source_dir)["silver_customers"]
+
+
+def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders: seven columns, status and priority normalized, date as a date."""
+    return _silver(spark, source_dir)["silver_orders"]
+
+
+def silver_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned order lines: nine columns, flags normalized; lines keep no key."""
+    return _silver(spark, source_dir)["silver_lineitems"]
+
+
+def silver_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned parts: seven columns with name, manufacturer, brand and type normalized."""
+    return _silver(spark, source_dir)["silver_parts"]
+
+
+def clean_text_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer feed with its name and segment columns cleaned, all else unchanged."""
+    raw = read_declared(spark, source_dir, "raw_customer")
+    return clean_text_columns(raw, ["c_name", "c_mktsegment"])
+
+
+# Marts -------------------------------------------------------------------------------------
+
+def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer with an order: distinct orders, order value, first and last order date."""
+    s = _silver(spark, source_dir)
+    return marts.customer_order_summary(s["silver_customers"], s["silver_orders"])
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sold part: total quantity and net revenue."""
+    s = _silver(spark, source_dir)
+    return marts.product_performance(s["silver_parts"], s["silver_lineitems"])
+
+
+def customer_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer key of the orders: distinct orders, value sum and mean, dates."""
+    return marts.customer_order_metrics(_silver(spark, source_dir)["silver_orders"])
+
+
+def customer_line_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer key: line quantities, counts, distinct parts and brands, revenue."""
+    s = _silver(spark, source_dir)
+    return marts.customer_line_metrics(s["silver_orders"], s["silver_lineitems"], s["silver_parts"])
+
+
+def _profile(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return marts.profile_from_silver(
+        s["silver_customers"], s["silver_orders"], s["silver_lineitems"], s["silver_parts"], as_of
+    )
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows with order and line metrics and behaviour columns as of 1999-01-01."""
+    return _profile(spark, source_dir)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact recency, frequency and monetary quintiles over all profile rows."""
+    return marts.rfm_scores(_profile(spark, source_dir))
+
+
+def rfm_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quintiles from approximate split points, for very large customer bases."""
+    return marts.rfm_scores_approx(_profile(spark, source_dir))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM code and named segment for every scored profile row."""
+    return marts.rfm_segments(marts.rfm_scores(_profile(spark, source_dir)))
+
+
+def customer_value_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship 28-column customer value table, ordered by customer key."""
+    s = _silver(spark, source_dir)
+    return marts.customer_value_behaviour(
+        s["silver_customers"], s["silver_orders"], s["silver_lineitems"], s["silver_parts"], AS_OF
+    )
