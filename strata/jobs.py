@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.text import clean_text_columns
-from strata.plans import marts
+from strata.plans import health, marts
 from strata.plans.layers import Layers, bronze
 from strata.sources.feeds import read_declared
 
@@ -131,3 +131,59 @@ def customer_value_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.customer_value_behaviour(
         s["silver_customers"], s["silver_orders"], s["silver_lineitems"], s["silver_parts"], AS_OF
     )
+
+
+# Health reports ----------------------------------------------------------------------------
+
+# The query-log look-back: the watched warehouse and the moment the look-back ends.
+WATCHED_WAREHOUSE = "TRANSFORM_WH"
+LOOK_BACK_END = dt.datetime(2027, 1, 1, 0, 0, 0)
+
+
+def _history(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [read_declared(spark, source_dir, n) for n in names]
+
+
+def latest_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest run of each model, ranked by invocation time, then completion time."""
+    results, invocations = _history(spark, source_dir, "run_results", "run_invocations")
+    return health.latest_runs(results, invocations, "model").select(*health.LATEST_RUN_COLUMNS)
+
+
+def latest_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest run of each check, ranked by invocation time, then completion time."""
+    results, invocations = _history(spark, source_dir, "run_results", "run_invocations")
+    return health.latest_runs(results, invocations, "test").select(*health.LATEST_RUN_COLUMNS)
+
+
+def last_successful_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest completion time among each model's successful runs."""
+    (results,) = _history(spark, source_dir, "run_results")
+    return health.last_successful_run(results)
+
+
+def refresh_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each layer table or view is refreshed by its latest run, problems first."""
+    models, results, invocations = _history(
+        spark, source_dir, "run_models", "run_results", "run_invocations")
+    return health.refresh_status(models, results, invocations)
+
+
+def latest_model_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest status of every non-ephemeral model, failures and never-run models first."""
+    models, results, invocations = _history(
+        spark, source_dir, "run_models", "run_results", "run_invocations")
+    return health.latest_model_status(models, results, invocations)
+
+
+def latest_test_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest outcome of every declared check with its parent model, problems first."""
+    tests, models, results, invocations = _history(
+        spark, source_dir, "run_tests", "run_models", "run_results", "run_invocations")
+    return health.latest_test_status(tests, models, results, invocations)
+
+
+def running_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queries still running on the transform warehouse in the hour before the look-back end."""
+    (log,) = _history(spark, source_dir, "query_history")
+    return health.running_queries(log, WATCHED_WAREHOUSE, LOOK_BACK_END, hours=1, limit=1000)
