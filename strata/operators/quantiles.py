@@ -90,15 +90,27 @@ def _positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
 
 
+# Largest row count sorted in a single task by ``window_tiles``: a few million narrow rows
+# sort in seconds in one task's memory; anything that may be larger is sorted in parallel.
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
-                id_col: str | None = None) -> DataFrame:
-    """Add one exact ``ntile(n)`` column per spec, without a single-partition window.
+                id_col: str | None = None, row_bound: int | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add one exact ``ntile(n)`` column per spec.
+
+    When ``row_bound`` (a proven upper bound on the row count, such as the size of the table
+    the rows come from) is at most ``single_task_rows``, Spark's own window ``ntile`` sorts
+    the rows in one task. Otherwise the rows are sorted in parallel as described in the
+    module docstring, so no task ever holds more than its range of the sort.
 
     Rows that tie on every order column are ordered by a row id, so they are interchangeable
     but always get distinct positions. ``id_col`` names an existing unique, stable id (as made
-    by ``with_row_id``), which is kept; otherwise one is made and dropped. Returns the input
-    columns plus the bucket columns (materialized in the checkpoint folder).
+    by ``with_row_id``), which is kept; otherwise one is made and dropped.
     """
+    if row_bound is not None and row_bound <= single_task_rows:
+        return window_tiles(df, specs, n, id_col=id_col)
     checkpoint_root(df.sparkSession)
     if id_col is None:
         base = with_row_id(df)
@@ -120,21 +132,23 @@ def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
     return out.withColumnRenamed(ROW_ID, id_col) if id_col != ROW_ID else out
 
 
-def window_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5) -> DataFrame:
-    """Spark's built-in ``ntile`` over an unpartitioned window (one task); for small inputs.
+def window_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
+                 id_col: str | None = None) -> DataFrame:
+    """Spark's built-in ``ntile`` over an unpartitioned window: one task, for bounded inputs.
 
-    Kept beside ``exact_tiles`` as its reference: both give identical buckets.
+    Gives the same buckets as the distributed path of ``exact_tiles`` (which tests check).
     """
     from pyspark.sql.window import Window
 
-    out = df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    tie = id_col or ROW_ID
+    out = df if id_col else df.withColumn(ROW_ID, F.monotonically_increasing_id())
     for spec in specs:
-        w = Window.orderBy(*spec.order, F.col(ROW_ID).asc())
+        w = Window.orderBy(*spec.order, F.col(tie).asc())
         tile = F.ntile(n).over(w)
         if spec.flip:
             tile = F.lit(n + 1) - tile
         out = out.withColumn(spec.name, tile.cast("int"))
-    return out.drop(ROW_ID)
+    return out if id_col else out.drop(ROW_ID)
 
 
 @dataclass(frozen=True)
