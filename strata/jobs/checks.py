@@ -123,3 +123,72 @@ def check_layer(spark: SparkSession, source_dir: str, layer: str = "silver") ->
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grades of all checks and whether the build is blocked from promotion."""
     return suite.quality_gate(_suite(spark, source_dir))
+
+
+# Check SQL for DuckDB over the raw feeds (registered as views under their names).
+
+def _silver_with() -> str:
+    from strata.plans.layers import (
+        SILVER_CUSTOMERS_DUCKDB,
+        SILVER_LINEITEMS_DUCKDB,
+        SILVER_ORDERS_DUCKDB,
+    )
+
+    return (f"WITH c AS ({SILVER_CUSTOMERS_DUCKDB}), o AS ({SILVER_ORDERS_DUCKDB}), "
+            f"l AS ({SILVER_LINEITEMS_DUCKDB})")
+
+
+CHECK_NOT_NULL_DUCKDB = f"{_silver_with()} SELECT * FROM o WHERE customer_key IS NULL"
+
+CHECK_UNIQUE_DUCKDB = f"""{_silver_with()}
+SELECT order_key, count(*) AS n FROM o WHERE order_key IS NOT NULL
+GROUP BY order_key HAVING count(*) > 1
+"""
+
+CHECK_RELATIONSHIPS_DUCKDB = f"""{_silver_with()}
+SELECT * FROM o WHERE customer_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.customer_key = o.customer_key)
+"""
+
+CHECK_BETWEEN_DUCKDB = f"{_silver_with()} SELECT * FROM c WHERE account_balance < 0"
+
+CHECK_BETWEEN_WHERE_DUCKDB = f"""{_silver_with()}
+SELECT * FROM o WHERE total_price IS NOT NULL AND total_price < 0
+"""
+
+CHECK_CUSTOM_DUCKDB = f"""{_silver_with()}
+SELECT l.order_key, l.part_key, l.quantity, l.ship_date, o.order_date
+FROM l JOIN o ON l.order_key = o.order_key WHERE l.ship_date < o.order_date
+"""
+
+CHECK_ACCEPTED_VALUES_DUCKDB = f"""{_silver_with()}
+SELECT * FROM o WHERE order_status IS NOT NULL AND order_status NOT IN ('F', 'O', 'P')
+"""
+
+CHECK_FRESHNESS_DUCKDB = """
+WITH n AS (SELECT max(generated_at) AS newest FROM run_results),
+d AS (SELECT newest, epoch_us(TIMESTAMPTZ '2027-01-02 00:00:00+00') - epoch_us(newest) AS diff
+      FROM n)
+SELECT timezone('UTC', newest) AS newest, TIMESTAMP '2027-01-02 00:00:00' AS as_of,
+       CAST(24 AS BIGINT) AS max_age_hours,
+       CAST(floor(diff / 3600000000.0) AS BIGINT) AS age_hours
+FROM d WHERE newest IS NULL OR diff > 24 * CAST(3600000000 AS BIGINT)
+"""
+
+CHECK_STRUCTURE_DUCKDB = """
+SELECT 'c_custkey' AS column_name, 'number(38,0)' AS declared_type, true AS present,
+       CAST(0 AS BIGINT) AS bad_values FROM (SELECT 1)
+UNION ALL SELECT 'c_name', 'varchar(25)', true, count(*) FILTER (WHERE length(c_name) > 25)
+    FROM raw_customer
+UNION ALL SELECT 'c_address', 'varchar(40)', true,
+    count(*) FILTER (WHERE length(c_address) > 40) FROM raw_customer
+UNION ALL SELECT 'c_nationkey', 'number(38,0)', true, CAST(0 AS BIGINT) FROM (SELECT 1)
+UNION ALL SELECT 'c_phone', 'varchar(15)', true, count(*) FILTER (WHERE length(c_phone) > 15)
+    FROM raw_customer
+UNION ALL SELECT 'c_acctbal', 'number(12,2)', true,
+    count(*) FILTER (WHERE abs(c_acctbal) >= 10000000000) FROM raw_customer
+UNION ALL SELECT 'c_mktsegment', 'varchar(10)', true,
+    count(*) FILTER (WHERE length(c_mktsegment) > 10) FROM raw_customer
+UNION ALL SELECT 'c_comment', 'varchar(117)', true,
+    count(*) FILTER (WHERE length(c_comment) > 117) FROM raw_customer
+"""
