@@ -63,3 +63,21 @@ def running_queries(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _history(spark, source_dir, "query_history")
     return health.running_queries(log, WATCHED_WAREHOUSE, LOOK_BACK_END, hours=1, limit=1000)
 
+
+
+def model_run_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model and day: runs, failed runs and mean, median and 95th-percentile run time."""
+    (results,) = _history(spark, source_dir, "run_results")
+    return health.model_run_duration_trend(results)
+
+
+def check_failure_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per check and day: runs, runs that did not pass, and failing rows reported."""
+    (results,) = _history(spark, source_dir, "run_results")
+    return health.check_failure_trend(results)
+
+
+def warehouse_query_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per warehouse and hour: queries started, failed and still live, elapsed time, rows."""
+    (log,) = _history(spark, source_dir, "query_history")
+    return health.warehouse_query_load(log)

@@ -243,7 +243,7 @@ def line_checks_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                 .withColumn(f"_f{s.check_id}",
                             F.col(s.column_name).isNotNull() & F.col(f"_p{s.check_id}").isNull())
         elif s.check_type in ("not_null", "between", "accepted_values"):
-            lines = lines.withColumn(f"_f{s.check_id}", suite._row_level_violation(lines, s))
+            lines = lines.withColumn(f"_f{s.check_id}", suite.row_level_violation(lines.schema, s))
         elif s.check_type != "custom":
             raise ValueError(f"check type {s.check_type} is not supported on a line stream")
     counts = lines.agg(*[F.count_if(F.coalesce(F.col(f"_f{s.check_id}"), F.lit(False)))

@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _bound(df: DataFrame, column: str, value: float | int | Decimal) -> Column:
+def _bound(dtype: T.DataType, value: float | int | Decimal) -> Column:
     """A bound as a literal of the column's kind, so decimal columns compare exactly."""
-    dtype = df.schema[column].dataType
     if isinstance(dtype, (T.DecimalType, T.IntegralType)) and not isinstance(value, Decimal):
         return F.lit(Decimal(repr(float(value))))
     return F.lit(value)
@@ -30,15 +29,20 @@ def not_null_violation(column: str) -> Column:
     return F.col(column).isNull()
 
 
-def between_violation(df: DataFrame, column: str, min_value=None, max_value=None,
+def between_violation(df: DataFrame | T.StructType, column: str, min_value=None, max_value=None,
                       row_condition: str | None = None) -> Column:
-    """True for rows (meeting ``row_condition``) whose non-null value is outside the bounds."""
+    """True for rows (meeting ``row_condition``) whose non-null value is outside the bounds.
+
+    ``df`` may be the checked DataFrame or just its schema (bounds take the column's type).
+    """
+    schema = df if isinstance(df, T.StructType) else df.schema
+    dtype = schema[column].dataType
     c = F.col(column)
     outside = F.lit(False)
     if min_value is not None:
-        outside = outside | (c < _bound(df, column, min_value))
+        outside = outside | (c < _bound(dtype, min_value))
     if max_value is not None:
-        outside = outside | (c > _bound(df, column, max_value))
+        outside = outside | (c > _bound(dtype, max_value))
     hit = c.isNotNull() & outside
     if row_condition:
         hit = F.coalesce(F.expr(row_condition), F.lit(False)) & hit

@@ -14,9 +14,11 @@ import datetime as dt
 from collections import OrderedDict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import checks
 from strata.plans.models import MODELS
@@ -53,12 +55,12 @@ def load_specs(spec_df: DataFrame) -> list[CheckSpec]:
     return sorted(out, key=lambda s: s.check_id)
 
 
-def _row_level_violation(df: DataFrame, spec: CheckSpec) -> Column:
+def row_level_violation(schema: T.StructType, spec: CheckSpec) -> Column:
     if spec.check_type == "not_null":
         return checks.not_null_violation(spec.column_name)
     if spec.check_type == "between":
-        return checks.between_violation(df, spec.column_name, spec.min_value, spec.max_value,
-                                        spec.row_condition)
+        return checks.between_violation(schema, spec.column_name, spec.min_value,
+                                        spec.max_value, spec.row_condition)
     if spec.check_type == "accepted_values":
         return checks.accepted_values_violation(spec.column_name, spec.accepted_values or ())
     raise ValueError(spec.check_type)
@@ -67,11 +69,12 @@ def _row_level_violation(df: DataFrame, spec: CheckSpec) -> Column:
 def _fused_counts(df: DataFrame, specs: list[CheckSpec], as_of: dt.datetime) -> DataFrame:
     """One aggregation over a model for all its row-level checks -> (check_id, failures)."""
     aggs = []
+    schema = df.schema
     for s in specs:
         if s.check_type == "freshness":
             aggs.append(F.max(F.col(s.column_name).cast("timestamp")).alias(f"_c{s.check_id}"))
         else:
-            aggs.append(F.count_if(_row_level_violation(df, s)).alias(f"_c{s.check_id}"))
+            aggs.append(F.count_if(row_level_violation(schema, s)).alias(f"_c{s.check_id}"))
     now = F.lit(as_of).cast("timestamp")
     rows = []
     for s in specs:
@@ -102,8 +105,8 @@ def failing_rows(spark: SparkSession, model: Callable[[str], DataFrame], spec: C
         parent_model, parent_col = spec.ref_column.split(".", 1)
         return checks.check_relationships(df, col, model(parent_model), parent_col)
     if t == "between":
-        return df.where(checks.between_violation(df, col, spec.min_value, spec.max_value,
-                                                 spec.row_condition))
+        return df.where(checks.between_violation(df.schema, col, spec.min_value,
+                                                 spec.max_value, spec.row_condition))
     if t == "accepted_values":
         return checks.check_accepted_values(df, col, spec.accepted_values or ())
     if t == "custom":
@@ -139,10 +142,8 @@ def failure_counts(spark: SparkSession, model: Callable[[str], DataFrame],
         for s in model_specs:
             if s.check_type not in ROW_LEVEL:
                 parts.append(_count(failing_rows(spark, model, s, as_of), s.check_id))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Every part has the columns (check_id, failures) in that order: union by position.
+    return reduce(DataFrame.union, parts)
 
 
 def run_suite(spark: SparkSession, model: Callable[[str], DataFrame], spec_df: DataFrame,

@@ -33,9 +33,45 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_declared(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read table ``name`` from a source folder with its declared column types."""
-    raw = spark.read.parquet(feed_path(location, name))
+# Feeds smaller than this are left as stored even when they arrive as a single split.
+MIN_SPREAD_BYTES = 1 << 20
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under a file or folder, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_unsplit(df: DataFrame, path: str) -> DataFrame:
+    """Spread a feed stored as fewer splits than the session has cores over all of them.
+
+    A feed written as one large row group is read by one task, and all per-row work up to
+    the first shuffle (cleaning, joins, partial aggregation) would run in that task. Feeds
+    stored as many files already have at least one split per core and pass unchanged, so at
+    scale this adds no shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if cores <= 1 or df.rdd.getNumPartitions() >= cores:
+        return df
+    if stored_bytes(spark, path) < MIN_SPREAD_BYTES:
+        return df
+    return df.repartition(cores)
+
+
+def read_declared(spark: SparkSession, location: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from a source folder with its declared column types.
+
+    With ``spread`` an under-split feed is spread over the session's cores (see
+    ``spread_unsplit``); rows and values are unchanged either way.
+    """
+    path = feed_path(location, name)
+    raw = spark.read.parquet(path)
+    if spread:
+        raw = spread_unsplit(raw, path)
     return conform(raw, DECLARED[name])
 
 

@@ -89,3 +89,28 @@ def test_running_queries_cap_applies_before_filter(spark):
                                 "end_time timestamp, total_elapsed_time bigint, rows_produced bigint")
     assert [r["query_id"] for r in health.running_queries(log, "TRANSFORM_WH", as_of, 1, 1000).collect()] == ["q9"]
     assert health.running_queries(log, "TRANSFORM_WH", as_of, 1, 6).collect() == []
+
+
+def test_model_run_duration_trend_against_brute_force(spark, sf001):
+    import pandas as pd
+
+    from strata.jobs import health as health_jobs
+
+    got = health_jobs.model_run_duration_trend(spark, sf001).toPandas()
+    raw = pd.read_parquet(f"{sf001}/run_results.parquet")
+    runs = raw[raw["resource_type"] == "model"].copy()
+    when = runs["execute_completed_at"].fillna(runs["generated_at"])
+    runs["run_date"] = when.dt.tz_convert("UTC").dt.date
+    want = runs.groupby(["unique_id", "run_date"], dropna=False).agg(
+        runs=("run_id", "size"),
+        failed_runs=("status", lambda s: int((s == "error").sum())),
+        avg_seconds=("execution_time", "mean"),
+        lo=("execution_time", "min"), hi=("execution_time", "max")).reset_index()
+    merged = got.merge(want, on=["unique_id", "run_date"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert (merged["runs_x"] == merged["runs_y"]).all()
+    assert (merged["failed_runs_x"] == merged["failed_runs_y"]).all()
+    both = merged.dropna(subset=["avg_seconds_x"])
+    assert ((both["avg_seconds_x"] - both["avg_seconds_y"]).abs() < 1e-9).all()
+    assert ((both["p50_seconds"] >= both["lo"]) & (both["p50_seconds"] <= both["p95_seconds"])
+            & (both["p95_seconds"] <= both["hi"])).all()
