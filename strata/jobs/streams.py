@@ -1,7 +1,8 @@
 """Streaming jobs: feeds read as they arrive, results kept current exactly once.
 
 Each job runs its streaming query until everything that has arrived is processed
-(``availableNow``) and returns the table it maintains. Progress lives under
+(``availableNow``) and returns the table it maintains. ``max_files_per_trigger`` bounds how
+many newly arrived files one micro-batch takes (all of them by default). Progress lives under
 ``<spark.checkpoint.dir>/strata-streams/<job>/<source>``: running a job again resumes from
 its saved progress, so nothing is lost or counted twice across stops and restarts.
 """
@@ -36,40 +37,48 @@ def _snapshot_or_empty(snap: Snapshots, empty: DataFrame) -> DataFrame:
     return got if got is not None else empty
 
 
-def run_results_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_results_stream_ingest(spark: SparkSession, source_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving run results to the history table, exactly once."""
     place = StreamPlace(spark, "run_results_ingest", source_dir)
-    stream = read_feed_stream(spark, source_dir, "run_results")
+    stream = read_feed_stream(spark, source_dir, "run_results", max_files_per_trigger)
     run_until_caught_up(append_exactly_once(stream, place, "run_results"))
     return spark.read.schema(RUN_RESULTS).parquet(place.table("run_results"))
 
 
-def silver_lineitems_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_lineitems_stream(spark: SparkSession, source_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean order lines as the raw line feed arrives, appending to the cleaned table."""
     place = StreamPlace(spark, "silver_lineitems", source_dir)
-    stream = silver(read_feed_stream(spark, source_dir, "raw_lineitem"), "silver_lineitems")
+    raw = read_feed_stream(spark, source_dir, "raw_lineitem", max_files_per_trigger)
+    stream = silver(raw, "silver_lineitems")
     run_until_caught_up(append_exactly_once(stream, place, "silver_lineitems"))
     return spark.read.parquet(place.table("silver_lineitems"))
 
 
-def product_performance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep product performance current: per-part line sums are streaming state; each
-    micro-batch joins them to the part catalog and stores a new version of the mart."""
+def product_performance_stream(spark: SparkSession, source_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep product performance current: per-part line sums are streaming state. Each
+    micro-batch emits only the parts whose sums changed; their mart rows are recomputed
+    against the part catalog and replace the old ones."""
     place = StreamPlace(spark, "product_performance", source_dir)
-    lines = silver(read_feed_stream(spark, source_dir, "raw_lineitem"), "silver_lineitems")
+    raw = read_feed_stream(spark, source_dir, "raw_lineitem", max_files_per_trigger)
+    lines = silver(raw, "silver_lineitems")
     parts = Layers(spark, source_dir)["silver_parts"]
     snap = Snapshots(spark, place.table("mart"))
 
-    def on_batch(sums: DataFrame, batch_id: int) -> None:
-        snap.write(marts.product_performance_from_sums(parts, sums), batch_id)
+    def on_batch(changed_sums: DataFrame, batch_id: int) -> None:
+        rows = marts.product_performance_from_sums(parts, changed_sums)
+        snap.upsert(rows, ["part_key"], batch_id)
 
-    run_until_caught_up(keep_current(marts.part_line_sums(lines), place, on_batch))
+    run_until_caught_up(keep_current(marts.part_line_sums(lines), place, on_batch, mode="update"))
     empty = marts.product_performance(parts.limit(0), silver(
         spark.createDataFrame([], RAW_LINEITEM), "silver_lineitems"))
     return _snapshot_or_empty(snap, empty)
 
 
-def customer_order_summary_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_summary_stream(spark: SparkSession, source_dir: str,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the customer order summary current as orders arrive.
 
     State holds one row per (customer, order key) with its value and dates, so repeated
@@ -77,7 +86,8 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str) -> DataF
     customer and joins the customer rows.
     """
     place = StreamPlace(spark, "customer_order_summary", source_dir)
-    orders = silver(read_feed_stream(spark, source_dir, "raw_orders"), "silver_orders")
+    raw = read_feed_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
+    orders = silver(raw, "silver_orders")
     customers = Layers(spark, source_dir)["silver_customers"]
     per_order = (
         orders.where(F.col("customer_key").isNotNull())
@@ -99,7 +109,8 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str) -> DataF
     return _snapshot_or_empty(snap, empty)
 
 
-def customer_value_behaviour_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the flagship customer value table current while orders and lines arrive.
 
     Both feeds land exactly once (each micro-batch overwrites its own folder); after each
@@ -133,7 +144,7 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str) -> Dat
         return on_batch
 
     for kind, feed in (("orders", "raw_orders"), ("lines", "raw_lineitem")):
-        stream = read_feed_stream(spark, source_dir, feed)
+        stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger)
         run_until_caught_up(keep_current(stream, place, lander(kind), mode="append", name=kind))
     got = snap.read()
     if got is None:
@@ -143,19 +154,24 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str) -> Dat
 
 
 def _status_stream(spark: SparkSession, source_dir: str, job: str, resource_type: str,
-                   report, with_last_success: bool = False) -> DataFrame:
+                   report, with_last_success: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     place = StreamPlace(spark, job, source_dir)
-    results = read_feed_stream(spark, source_dir, "run_results")
+    results = read_feed_stream(spark, source_dir, "run_results", max_files_per_trigger)
     invocations = read_declared(spark, source_dir, "run_invocations")
     latest = health.pick_latest(health.ranked_runs(results, invocations, resource_type),
                                 with_last_success=with_last_success)
-    snap = Snapshots(spark, place.table("report"))
+    newest = Snapshots(spark, place.table("latest_runs"))
+    reports = Snapshots(spark, place.table("report"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snap.write(report(batch), batch_id)
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        # Only nodes with new runs arrive; their newest run replaces the kept one, and the
+        # report (one row per catalog node, far smaller than the history) is rebuilt.
+        newest.upsert(changed, ["unique_id"], batch_id)
+        reports.write(report(newest.read()), batch_id)
 
-    run_until_caught_up(keep_current(latest, place, on_batch))
-    got = snap.read()
+    run_until_caught_up(keep_current(latest, place, on_batch, mode="update"))
+    got = reports.read()
     if got is None:
         empty = health.pick_latest(health.ranked_runs(
             spark.createDataFrame([], RUN_RESULTS), invocations, resource_type),
@@ -164,23 +180,28 @@ def _status_stream(spark: SparkSession, source_dir: str, job: str, resource_type
     return got
 
 
-def latest_model_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_model_status_stream(spark: SparkSession, source_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the model status report current as run results arrive; the newest run per model
     is streaming state, so a late run that ranks higher replaces an earlier one."""
     models = read_declared(spark, source_dir, "run_models")
     return _status_stream(spark, source_dir, "latest_model_status", "model",
-                          lambda latest: health.model_status_report(models, latest))
+                          lambda latest: health.model_status_report(models, latest),
+                          max_files_per_trigger=max_files_per_trigger)
 
 
-def latest_test_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_test_status_stream(spark: SparkSession, source_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the check status report current as run results arrive."""
     tests = read_declared(spark, source_dir, "run_tests")
     models = read_declared(spark, source_dir, "run_models")
     return _status_stream(spark, source_dir, "latest_test_status", "test",
-                          lambda latest: health.test_status_report(tests, models, latest))
+                          lambda latest: health.test_status_report(tests, models, latest),
+                          max_files_per_trigger=max_files_per_trigger)
 
 
-def refresh_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_status_stream(spark: SparkSession, source_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the refresh report current as run results arrive, including last successes."""
     models = read_declared(spark, source_dir, "run_models")
 
@@ -190,10 +211,11 @@ def refresh_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         return health.refresh_report(models, latest.drop("last_successful_at"), last)
 
     return _status_stream(spark, source_dir, "refresh_status", "model", report,
-                          with_last_success=True)
+                          with_last_success=True, max_files_per_trigger=max_files_per_trigger)
 
 
-def running_queries_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def running_queries_stream(spark: SparkSession, source_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the query log and keep the capped look-back current.
 
     Each micro-batch merges its rows into the kept top rows (latest starts first): the
@@ -202,7 +224,8 @@ def running_queries_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     ``b - 1`` and batch ``b`` only, so a replayed batch rebuilds the same version.
     """
     place = StreamPlace(spark, "running_queries", source_dir)
-    log = health.look_back(read_feed_stream(spark, source_dir, "query_history"), LOOK_BACK_END, 1)
+    raw = read_feed_stream(spark, source_dir, "query_history", max_files_per_trigger)
+    log = health.look_back(raw, LOOK_BACK_END, 1)
     snap = Snapshots(spark, place.table("top"))
     schema = log.schema
 
@@ -216,7 +239,8 @@ def running_queries_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return health.running_on(kept, WATCHED_WAREHOUSE)
 
 
-def line_checks_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def line_checks_stream(spark: SparkSession, source_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the declared order-line checks on arriving lines; keep their failure counts current.
 
     Every check becomes a per-line flag (relationships and custom conditions join the
@@ -226,7 +250,8 @@ def line_checks_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     spec_df = read_declared(spark, source_dir, "check_specs")
     specs = [s for s in suite.load_specs(spec_df) if s.model_name == "silver_lineitems"]
-    lines = silver(read_feed_stream(spark, source_dir, "raw_lineitem"), "silver_lineitems")
+    raw = read_feed_stream(spark, source_dir, "raw_lineitem", max_files_per_trigger)
+    lines = silver(raw, "silver_lineitems")
     for name in ("silver_orders", "silver_customers", "silver_parts"):
         layers[name].createOrReplaceTempView(name)
     customs = [s for s in specs if s.check_type == "custom"]

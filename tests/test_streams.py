@@ -1,5 +1,8 @@
 import os
 
+from pyspark.sql import functions as F
+
+from strata.jobs import checks as check_jobs
 from strata.jobs import health as health_jobs
 from strata.jobs import layers as layer_jobs
 from strata.jobs import marts as mart_jobs
@@ -10,28 +13,53 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def _split_feed(spark, sf, folder, name, pieces=4):
-    """A copy of the source folder where one feed arrives as several files."""
-    df = spark.read.parquet(f"{sf}/{name}.parquet")
-    df.repartition(pieces).write.parquet(f"{folder}/{name}.parquet")
+def _split_feed(spark, sf, folder, names, pieces=4):
+    """A copy of the source folder where the named feeds arrive as several files, rows in a
+    shuffled order, so late rows can outrank earlier ones."""
+    for name in names:
+        df = spark.read.parquet(f"{sf}/{name}.parquet")
+        df.withColumn("_piece", (F.rand(7) * pieces).cast("int")).repartition(pieces, "_piece") \
+            .drop("_piece").write.parquet(f"{folder}/{name}.parquet")
     for other in os.listdir(sf):
-        if other != f"{name}.parquet":
+        if other.removesuffix(".parquet") not in names:
             os.symlink(f"{sf}/{other}", f"{folder}/{other}")
     return folder
 
 
-def test_line_stream_and_mart_stream_equal_batch(spark, sf001, scratch_dir):
-    src = _split_feed(spark, sf001, scratch_dir, "raw_lineitem")
-    assert _rows(streams.silver_lineitems_stream(spark, src)) == _rows(layer_jobs.silver_lineitems(spark, src))
-    first = _rows(streams.product_performance_stream(spark, src))
+def test_line_streams_equal_batch_over_several_batches(spark, sf001, scratch_dir):
+    src = _split_feed(spark, sf001, scratch_dir, ["raw_lineitem"])
+    assert _rows(streams.silver_lineitems_stream(spark, src, 1)) == \
+        _rows(layer_jobs.silver_lineitems(spark, src))
+    first = _rows(streams.product_performance_stream(spark, src, 1))
     assert first == _rows(mart_jobs.product_performance(spark, src))
-    assert _rows(streams.product_performance_stream(spark, src)) == first  # restart: no double count
+    assert _rows(streams.product_performance_stream(spark, src, 1)) == first  # no double count
+    suite = check_jobs.check_suite(spark, src).where("model_name = 'silver_lineitems'")
+    assert _rows(streams.line_checks_stream(spark, src, 1)) == _rows(suite)
+
+
+def test_order_stream_equals_batch_over_several_batches(spark, sf001, scratch_dir):
+    src = _split_feed(spark, sf001, scratch_dir, ["raw_orders"])
+    assert _rows(streams.customer_order_summary_stream(spark, src, 1)) == \
+        _rows(mart_jobs.customer_order_summary(spark, src))
+
+
+def test_history_streams_equal_batch_whatever_the_arrival_order(spark, sf001, scratch_dir):
+    src = _split_feed(spark, sf001, scratch_dir, ["run_results", "query_history"])
+    assert _rows(streams.latest_model_status_stream(spark, src, 1)) == \
+        _rows(health_jobs.latest_model_status(spark, src))
+    assert _rows(streams.latest_test_status_stream(spark, src, 1)) == \
+        _rows(health_jobs.latest_test_status(spark, src))
+    assert _rows(streams.refresh_status_stream(spark, src, 1)) == \
+        _rows(health_jobs.refresh_status(spark, src))
+    assert _rows(streams.running_queries_stream(spark, src, 1)) == \
+        _rows(health_jobs.running_queries(spark, src))
+    ingested = streams.run_results_stream_ingest(spark, src, 1)
+    again = streams.run_results_stream_ingest(spark, src, 1)
+    assert _rows(ingested) == _rows(again) == _rows(spark.read.parquet(f"{src}/run_results.parquet"))
 
 
-def test_history_streams_equal_batch(spark, sf001):
-    assert _rows(streams.latest_model_status_stream(spark, sf001)) == \
-        _rows(health_jobs.latest_model_status(spark, sf001))
-    assert _rows(streams.refresh_status_stream(spark, sf001)) == _rows(health_jobs.refresh_status(spark, sf001))
-    ingested = streams.run_results_stream_ingest(spark, sf001)
-    again = streams.run_results_stream_ingest(spark, sf001)
-    assert ingested.count() == again.count() == spark.read.parquet(f"{sf001}/run_results.parquet").count()
+def test_flagship_stream_equals_batch(spark, sf001, scratch_dir):
+    src = _split_feed(spark, sf001, scratch_dir, ["raw_orders", "raw_lineitem"], pieces=2)
+    got = streams.customer_value_behaviour_stream(spark, src, 1)
+    want = mart_jobs.customer_value_behaviour(spark, src)
+    assert sorted(tuple(r)[:23] for r in got.collect()) == sorted(tuple(r)[:23] for r in want.collect())
