@@ -18,15 +18,55 @@ from pyspark.sql import types as T
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _bound(dtype: T.DataType, value: float | int | Decimal) -> Column:
-    """A bound as a literal of the column's kind, so decimal columns compare exactly."""
-    if isinstance(dtype, (T.DecimalType, T.IntegralType)) and not isinstance(value, Decimal):
-        return F.lit(Decimal(repr(float(value))))
-    return F.lit(value)
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _bound_sql(dtype: T.DataType, value: float | int | Decimal) -> str:
+    """A bound as a SQL literal of the column's kind, so decimal columns compare exactly."""
+    if isinstance(dtype, (T.DecimalType, T.IntegralType)):
+        number = value if isinstance(value, Decimal) else Decimal(repr(float(value)))
+        return f"{number}BD"
+    return f"{float(value)!r}D"
+
+
+# Each row-level check is one Spark SQL condition that is true exactly for a violating row
+# (never null). The suite folds many of them into one aggregation; the single-check jobs
+# filter on them.
+
+def not_null_condition(column: str) -> str:
+    return f"{_name(column)} IS NULL"
+
+
+def between_condition(dtype: T.DataType, column: str, min_value=None, max_value=None,
+                      row_condition: str | None = None) -> str:
+    """Rows (meeting ``row_condition``) whose non-null value is outside inclusive bounds."""
+    c = _name(column)
+    outside = []
+    if min_value is not None:
+        outside.append(f"{c} < {_bound_sql(dtype, min_value)}")
+    if max_value is not None:
+        outside.append(f"{c} > {_bound_sql(dtype, max_value)}")
+    hit = f"{c} IS NOT NULL AND ({' OR '.join(outside) or 'false'})"
+    if row_condition:
+        hit = f"coalesce(({row_condition}), false) AND {hit}"
+    return f"coalesce({hit}, false)"
+
+
+def accepted_values_condition(column: str, values: Sequence[str]) -> str:
+    """Rows whose non-null value is outside an allowed set (compared exactly)."""
+    c = _name(column)
+    if not values:
+        return f"{c} IS NOT NULL"
+    return f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(_text(v) for v in values)})"
 
 
 def not_null_violation(column: str) -> Column:
-    return F.col(column).isNull()
+    return F.expr(not_null_condition(column))
 
 
 def between_violation(df: DataFrame | T.StructType, column: str, min_value=None, max_value=None,
@@ -36,22 +76,12 @@ def between_violation(df: DataFrame | T.StructType, column: str, min_value=None,
     ``df`` may be the checked DataFrame or just its schema (bounds take the column's type).
     """
     schema = df if isinstance(df, T.StructType) else df.schema
-    dtype = schema[column].dataType
-    c = F.col(column)
-    outside = F.lit(False)
-    if min_value is not None:
-        outside = outside | (c < _bound(dtype, min_value))
-    if max_value is not None:
-        outside = outside | (c > _bound(dtype, max_value))
-    hit = c.isNotNull() & outside
-    if row_condition:
-        hit = F.coalesce(F.expr(row_condition), F.lit(False)) & hit
-    return F.coalesce(hit, F.lit(False))
+    return F.expr(between_condition(schema[column].dataType, column, min_value, max_value,
+                                    row_condition))
 
 
 def accepted_values_violation(column: str, values: Sequence[str]) -> Column:
-    c = F.col(column)
-    return c.isNotNull() & ~c.isin(list(values))
+    return F.expr(accepted_values_condition(column, values))
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:

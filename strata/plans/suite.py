@@ -55,35 +55,47 @@ def load_specs(spec_df: DataFrame) -> list[CheckSpec]:
     return sorted(out, key=lambda s: s.check_id)
 
 
-def row_level_violation(schema: T.StructType, spec: CheckSpec) -> Column:
+def row_level_condition(schema: T.StructType, spec: CheckSpec) -> str:
+    """The SQL condition true for the rows a row-level check reports."""
     if spec.check_type == "not_null":
-        return checks.not_null_violation(spec.column_name)
+        return checks.not_null_condition(spec.column_name)
     if spec.check_type == "between":
-        return checks.between_violation(schema, spec.column_name, spec.min_value,
-                                        spec.max_value, spec.row_condition)
+        return checks.between_condition(schema[spec.column_name].dataType, spec.column_name,
+                                        spec.min_value, spec.max_value, spec.row_condition)
     if spec.check_type == "accepted_values":
-        return checks.accepted_values_violation(spec.column_name, spec.accepted_values or ())
+        return checks.accepted_values_condition(spec.column_name, spec.accepted_values or ())
     raise ValueError(spec.check_type)
 
 
+def row_level_violation(schema: T.StructType, spec: CheckSpec) -> Column:
+    return F.expr(row_level_condition(schema, spec))
+
+
 def _fused_counts(df: DataFrame, specs: list[CheckSpec], as_of: dt.datetime) -> DataFrame:
-    """One aggregation over a model for all its row-level checks -> (check_id, failures)."""
-    aggs = []
+    """One aggregation over a model for all its row-level checks -> (check_id, failures).
+
+    Written as SQL expressions so the plan is built in a few calls however many checks a
+    model has.
+    """
     schema = df.schema
+    aggs = []
     for s in specs:
         if s.check_type == "freshness":
-            aggs.append(F.max(F.col(s.column_name).cast("timestamp")).alias(f"_c{s.check_id}"))
+            aggs.append(f"max(CAST({checks._name(s.column_name)} AS TIMESTAMP)) AS _c{s.check_id}")
         else:
-            aggs.append(F.count_if(row_level_violation(schema, s)).alias(f"_c{s.check_id}"))
-    now = F.lit(as_of).cast("timestamp")
-    rows = []
+            aggs.append(f"count_if({row_level_condition(schema, s)}) AS _c{s.check_id}")
+    as_of_sql = f"TIMESTAMP '{as_of.isoformat(sep=' ')}'"
+    values = []
     for s in specs:
-        value = F.col(f"_c{s.check_id}")
+        value = f"_c{s.check_id}"
         if s.check_type == "freshness":
-            value = F.when(checks.stale(value, now, int(s.max_age_hours or 0)), 1).otherwise(0)
-        rows.append(F.struct(F.lit(s.check_id).alias("check_id"),
-                             value.cast("bigint").alias("failures")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+            limit = int(s.max_age_hours or 0) * checks.MICROS_PER_HOUR
+            value = (f"CASE WHEN {value} IS NULL OR unix_micros({as_of_sql}) - "
+                     f"unix_micros({value}) > {limit} THEN 1 ELSE 0 END")
+        values.append(f"{s.check_id}, CAST({value} AS BIGINT)")
+    counted = df.agg(*[F.expr(a) for a in aggs])
+    return counted.selectExpr(
+        f"stack({len(specs)}, {', '.join(values)}) AS (check_id, failures)")
 
 
 def _count(df: DataFrame, check_id: int) -> DataFrame:

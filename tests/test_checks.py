@@ -83,3 +83,9 @@ def test_expected_compares_null_safely(spark):
          (None, None, "both null")], "input string, expected string, scenario string")
     got = sorted(r["scenario"] for r in checks.check_expected(cases, clean_text).collect())
     assert got == ["null input", "wrong expectation"]
+
+
+def test_accepted_values_with_quotes_and_backslashes(spark):
+    df = spark.createDataFrame([("it's",), ("a\\b",), ("plain",), ("x",)], "s string")
+    got = sorted(r["s"] for r in checks.check_accepted_values(df, "s", ["it's", "a\\b", "plain"]).collect())
+    assert got == ["x"]
