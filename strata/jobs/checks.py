@@ -107,6 +107,7 @@ def _suite(spark: SparkSession, source_dir: str, layer: str | None = None) -> Da
     specs = suite.load_specs(spec_df)
     if layer is not None:
         specs = suite.layer_specs(specs, layer)
+    model.materialize(s.model_name for s in specs)
     return suite.run_suite(spark, model, spec_df, SUITE_AS_OF, specs)
 
 

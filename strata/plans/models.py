@@ -9,13 +9,15 @@ the subject area, so ``GOLD`` / ``customers`` becomes ``gold_customers``.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import marts
 from strata.plans.layers import Layers
+from strata.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,23 @@ class ModelSet:
         if MODELS[name].layer != "gold":
             return self.layers[name]
         if name not in self._gold:
-            from strata.session import checkpoint_root
-
-            checkpoint_root(self.spark)
-            self._gold[name] = build_gold(name, self, self.as_of).checkpoint(eager=True)
+            self.materialize([name])
         return self._gold[name]
+
+    def materialize(self, names: Iterable[str]) -> None:
+        """Build and store the named gold marts, concurrently.
+
+        The marts depend only on silver views, so their jobs are independent: submitting them
+        from parallel threads lets Spark overlap their stages instead of idling between them.
+        """
+        todo = [n for n in dict.fromkeys(names) if MODELS[n].layer == "gold" and n not in self._gold]
+        if not todo:
+            return
+        checkpoint_root(self.spark)
+
+        def build(name: str) -> DataFrame:
+            return build_gold(name, self, self.as_of).checkpoint(eager=True)
+
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for name, df in zip(todo, pool.map(build, todo)):
+                self._gold[name] = df
