@@ -82,8 +82,9 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str,
     """Keep the customer order summary current as orders arrive.
 
     State holds one row per (customer, order key) with its value and dates, so repeated
-    order rows add value but never count twice; each micro-batch rolls the state up per
-    customer and joins the customer rows.
+    order rows add value but never count twice. Each micro-batch emits only the pairs it
+    changed: they replace their old versions in a pair table, and the summary rows of just
+    the customers touched are recomputed from that table and replaced.
     """
     place = StreamPlace(spark, "customer_order_summary", source_dir)
     raw = read_feed_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
@@ -95,15 +96,21 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str,
         .agg(F.sum("total_price").alias("_value"), F.min("order_date").alias("_first"),
              F.max("order_date").alias("_last"))
     )
+    pairs = Snapshots(spark, place.table("pairs"))
     snap = Snapshots(spark, place.table("mart"))
 
-    def on_batch(pairs: DataFrame, batch_id: int) -> None:
-        per_key = pairs.groupBy("customer_key").agg(
-            F.count("order_key").alias("_orders"), F.sum("_value").alias("_value"),
-            F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-        snap.write(marts.order_summary_from_keys(customers, per_key), batch_id)
-
-    run_until_caught_up(keep_current(per_order, place, on_batch))
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        pairs.upsert(changed, ["customer_key", "order_key"], batch_id)
+        touched = changed.select("customer_key").distinct()
+        per_key = (
+            pairs.read().join(touched, "customer_key", "left_semi")
+            .groupBy("customer_key")
+            .agg(F.count("order_key").alias("_orders"), F.sum("_value").alias("_value"),
+                 F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        )
+        snap.upsert(marts.order_summary_from_keys(customers, per_key), ["customer_key"], batch_id)
+
+    run_until_caught_up(keep_current(per_order, place, on_batch, mode="update"))
     empty = marts.customer_order_summary(customers.limit(0), silver(
         spark.createDataFrame([], RAW_ORDERS), "silver_orders"))
     return _snapshot_or_empty(snap, empty)
