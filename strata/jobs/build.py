@@ -18,7 +18,7 @@ from strata.plans.models import MODELS, ModelSet, layer_models
 from strata.sources.feeds import read_declared
 
 AS_OF = marts.DEFAULT_AS_OF
-CHECKS_AS_OF = dt.datetime(1999, 1, 1)
+CHECKS_AS_OF = dt.datetime(1999, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def build_all(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _history(spark: SparkSession, source_dir: str, *names: str) -> list[DataFram
 
 # The freshness check of the run history: how old its newest run may be, and when.
 HISTORY_MAX_AGE_HOURS = 24
-HISTORY_CHECKED_AT = dt.datetime(2027, 1, 2, 0, 0, 0)
+HISTORY_CHECKED_AT = dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc)
 
 # Declared types of the raw customer feed, in feed order.
 CUSTOMER_DECLARED_TYPES = [
@@ -98,7 +98,7 @@ def check_structure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-SUITE_AS_OF = dt.datetime(1999, 1, 1)
+SUITE_AS_OF = dt.datetime(1999, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _suite(spark: SparkSession, source_dir: str, layer: str | None = None) -> DataFrame:

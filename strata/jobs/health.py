@@ -16,7 +16,7 @@ def _history(spark: SparkSession, source_dir: str, *names: str) -> list[DataFram
 
 # The query-log look-back: the watched warehouse and the moment the look-back ends.
 WATCHED_WAREHOUSE = "TRANSFORM_WH"
-LOOK_BACK_END = dt.datetime(2027, 1, 1, 0, 0, 0)
+LOOK_BACK_END = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def latest_model_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -288,7 +288,7 @@ def run_build(spark: SparkSession, source_dir: str, layers: Iterable[str] = LAYE
     if with_checks:
         spec_df = read_declared(spark, source_dir, "check_specs")
         specs = [s for s in suite.load_specs(spec_df) if s.model_name in set(names)]
-        when = check_as_of or dt.datetime.combine(as_of, dt.time())
+        when = check_as_of or dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
         build.run_checks(specs, spec_df, result, when)
     build.finish(result)
     return build, result

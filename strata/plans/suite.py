@@ -84,7 +84,8 @@ def _fused_counts(df: DataFrame, specs: list[CheckSpec], as_of: dt.datetime) ->
             aggs.append(f"max(CAST({checks._name(s.column_name)} AS TIMESTAMP)) AS _c{s.check_id}")
         else:
             aggs.append(f"count_if({row_level_condition(schema, s)}) AS _c{s.check_id}")
-    as_of_sql = f"TIMESTAMP '{as_of.isoformat(sep=' ')}'"
+    instant = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    as_of_sql = f"TIMESTAMP '{instant.astimezone(dt.timezone.utc).isoformat(sep=' ')}'"
     values = []
     for s in specs:
         value = f"_c{s.check_id}"
