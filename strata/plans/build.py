@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,23 +213,46 @@ class Build:
         sinks.replace_table(self.spark, info.qualified_name, df, location)
         return f"table {info.qualified_name} at {location}"
 
+    def _publish_timed(self, name: str) -> tuple[dt.datetime, str, str, str]:
+        """Publish one model; returns (started, code, status, message) and never raises."""
+        started = _now()
+        try:
+            code = self.publish_model(name)
+            return started, code, "success", f"published {MODELS[name].materialization}"
+        except Exception as exc:
+            return started, "", "error", str(exc)[:2000]
+
+    def _finish(self, name: str, started: dt.datetime, code: str, status: str, message: str,
+                result: BuildResult) -> None:
+        """Record one model's run (appended at once, so a stopped build keeps it)."""
+        run = self._run_row("model", f"model.strata.{name}", name, status, message, code, started)
+        result.model_runs.append(run)
+        if self.record:
+            self.history.append_results([run])
+        if status != "success":
+            raise RuntimeError(f"model {name} failed: {message}")
+        if self.on_model_published is not None:
+            self.on_model_published(name)
+
     def build_models(self, names: Iterable[str], result: BuildResult) -> None:
-        for name in names:
-            started = _now()
-            info = MODELS[name]
-            try:
-                code = self.publish_model(name)
-                status, message = "success", f"published {info.materialization}"
-            except Exception as exc:
-                code, status, message = "", "error", str(exc)[:2000]
-            run = self._run_row("model", f"model.strata.{name}", name, status, message, code, started)
-            result.model_runs.append(run)
-            if self.record:
-                self.history.append_results([run])
-            if status != "success":
-                raise RuntimeError(f"model {name} failed: {message}")
-            if self.on_model_published is not None:
-                self.on_model_published(name)
+        """Publish views in dependency order, then the marts concurrently.
+
+        The marts read only silver, so their jobs are independent and Spark overlaps them.
+        Runs are recorded from this thread, one at a time as each model finishes.
+        """
+        names = list(names)
+        views = [n for n in names if MODELS[n].layer != "gold"]
+        tables = [n for n in names if MODELS[n].layer == "gold"]
+        for name in views:
+            self._finish(name, *self._publish_timed(name), result)
+        if not tables:
+            return
+        for name in tables:  # shared namespaces are created once, before the threads start
+            sinks.ensure_namespace(self.spark, MODELS[name].namespace)
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            pending = {pool.submit(self._publish_timed, n): n for n in tables}
+            for done in as_completed(pending):
+                self._finish(pending[done], *done.result(), result)
 
     def run_checks(self, specs: list[suite.CheckSpec], spec_df: DataFrame,
                    result: BuildResult, as_of: dt.datetime) -> None:

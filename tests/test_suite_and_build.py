@@ -89,7 +89,7 @@ def test_restart_ends_like_a_clean_build(spark, sf001, scratch_dir):
 
     def stop_after_first_mart(name):
         seen.append(name)
-        if name == "gold_customer_order_summary":
+        if name.startswith("gold_"):
             raise Stop()
 
     with pytest.raises(Stop):
