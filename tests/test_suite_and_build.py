@@ -107,3 +107,17 @@ def test_restart_ends_like_a_clean_build(spark, sf001, scratch_dir):
     names, result = build.ci_build(spark, sf001, changed={"silver_parts"}, warehouse=wh)
     assert names == ["silver_parts", "gold_product_performance", "gold_customer_value_behaviour"]
     assert {r["model_name"] for r in result.check_rows} <= set(names)
+
+
+def test_failed_rows_are_stored_for_every_failed_check(spark, odd):
+    from strata.jobs import build as build_jobs
+
+    out = build_jobs.check_failed_rows(spark, odd).collect()
+    failed = [r for r in out if r["failures"]]
+    assert failed, "the odd tables break some checks"
+    for r in out:
+        if not r["failures"]:
+            assert r["failed_rows_location"] is None
+            continue
+        stored = spark.read.parquet(r["failed_rows_location"]).count()
+        assert stored == r["failures"], r
