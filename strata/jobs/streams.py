@@ -213,9 +213,7 @@ def refresh_status_stream(spark: SparkSession, source_dir: str,
     models = read_declared(spark, source_dir, "run_models")
 
     def report(latest: DataFrame) -> DataFrame:
-        last = latest.where(F.col("last_successful_at").isNotNull()).select(
-            "unique_id", "last_successful_at")
-        return health.refresh_report(models, latest.drop("last_successful_at"), last)
+        return health.refresh_report(models, latest)
 
     return _status_stream(spark, source_dir, "refresh_status", "model", report,
                           with_last_success=True, max_files_per_trigger=max_files_per_trigger)
