@@ -125,3 +125,49 @@ def test_value_behaviour_small_and_large_paths_agree(spark, world):
     assert small.columns == marts.VALUE_BEHAVIOUR_COLUMNS
     keys = [r["customer_key"] for r in small.collect()]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_approximate_scores_follow_their_error_law(spark, request, folder):
+    from strata.jobs import marts as mart_jobs
+
+    sf = request.getfixturevalue(folder)
+    exact = mart_jobs.rfm_scores(spark, sf).collect()
+    approx = mart_jobs.rfm_scores_approx(spark, sf).collect()
+    n = len(exact)
+    assert len(approx) == n
+    q, m = divmod(n, 5)
+    bounds = [k * (q + 1) if k <= m else m * (q + 1) + (k - m) * q for k in range(1, 5)]
+
+    def positions(rows, metric):
+        order = sorted(range(len(rows)), key=lambda i: (rows[i][metric] is None,
+                                                        rows[i][metric] or 0, rows[i]["customer_key"]))
+        return {i: p + 1 for p, i in enumerate(order)}
+
+    key = lambda r: (r["customer_key"], r["days_since_last_order"], r["total_orders"],
+                     r["total_order_value"])
+    exact_by = {}
+    for r in exact:
+        exact_by.setdefault(key(r), []).append(r)
+    for metric, score in (("total_orders", "f_score"), ("total_order_value", "m_score"),
+                          ("days_since_last_order", "r_score")):
+        pos = positions(exact, metric)
+        value_positions = {}
+        for i, r in enumerate(exact):
+            value_positions.setdefault(r[metric], []).append(pos[i])
+        allowed = set()
+        for b in bounds:
+            for i, r in enumerate(exact):
+                near = abs(pos[i] - b) <= 0.01 * n + 1
+                spans = min(value_positions[r[metric]]) <= b < max(value_positions[r[metric]])
+                if near or spans:
+                    allowed.add(key(r))
+        for r in approx:
+            want = {e[score] for e in exact_by[key(r)]}
+            if r[score] not in want:
+                assert key(r) in allowed, (metric, r)
+                assert min(abs(r[score] - w) for w in want) <= 1
+        ordered = sorted((r[metric], r[score]) for r in approx if r[metric] is not None)
+        for (v1, s1), (v2, s2) in zip(ordered, ordered[1:]):
+            if v2 > v1:
+                assert (s2 >= s1) if score != "r_score" else (s2 <= s1)
