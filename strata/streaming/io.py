@@ -86,15 +86,32 @@ class Snapshots:
     ``upsert`` touch only the changed keys' files.
     """
 
+    # Versions kept after a write: the newest, and the one before it for readers still on it.
+    KEEP = 2
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: list[int] = []  # versions this object wrote, oldest first
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/v-{batch_id:012d}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``, then drop versions older than the newest ``KEEP`` that
+        this object wrote itself in this run (earlier runs' versions are left alone)."""
         df.write.mode("overwrite").parquet(self.path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        newest = self.versions()[-self.KEEP:]
+        for old in [v for v in self._written if v not in newest and v < min(newest)]:
+            self._delete(self.path(old))
+            self._written.remove(old)
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
     def versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm

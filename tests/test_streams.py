@@ -63,3 +63,16 @@ def test_flagship_stream_equals_batch(spark, sf001, scratch_dir):
     got = streams.customer_value_behaviour_stream(spark, src, 1)
     want = mart_jobs.customer_value_behaviour(spark, src)
     assert sorted(tuple(r)[:23] for r in got.collect()) == sorted(tuple(r)[:23] for r in want.collect())
+
+
+def test_snapshots_keep_only_recent_versions_they_wrote(spark, scratch_dir):
+    from strata.streaming.io import Snapshots
+
+    earlier = Snapshots(spark, f"{scratch_dir}/t")
+    earlier.write(spark.range(1), 0)  # a version left by an earlier run
+    snap = Snapshots(spark, f"{scratch_dir}/t")
+    for b in range(1, 6):
+        snap.upsert(spark.range(b, b + 2).withColumnRenamed("id", "k"), ["k"], b) if b > 1 else \
+            snap.write(spark.range(1, 3).withColumnRenamed("id", "k"), b)
+    assert snap.versions() == [0, 4, 5]
+    assert sorted(r["k"] for r in snap.read().collect()) == [1, 2, 3, 4, 5, 6]
