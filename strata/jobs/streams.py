@@ -14,10 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.checks import SUITE_AS_OF
 from strata.jobs.health import LOOK_BACK_END, WATCHED_WAREHOUSE
 from strata.jobs.marts import AS_OF
-from strata.operators import checks
 from strata.plans import health, marts, suite
 from strata.plans.layers import Layers, silver
 from strata.sources.feeds import conform, read_declared
@@ -302,4 +300,3 @@ SELECT run_id, unique_id, name, invocation_id, resource_type, status, message, c
 FROM run_results
 """
 
-__all__ = ["SUITE_AS_OF", "checks"]

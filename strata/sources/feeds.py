@@ -54,8 +54,12 @@ def spread_unsplit(df: DataFrame, path: str) -> DataFrame:
     scale this adds no shuffle.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if cores <= 1 or df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the feed as stored
+        return df
+    if cores <= 1 or splits >= cores:
         return df
     if stored_bytes(spark, path) < MIN_SPREAD_BYTES:
         return df
