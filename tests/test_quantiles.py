@@ -13,7 +13,7 @@ from strata.operators.quantiles import (
 )
 
 
-def ntile_reference(total, n=5):
+def ntile_rule(total, n=5):
     """Bucket of each 1-based position under the ntile rule."""
     q, m = divmod(total, n)
     out = []
@@ -27,7 +27,7 @@ def test_tile_formula_matches_ntile_rule(spark):
         df = spark.range(1, total + 1).select(
             tile_from_position(F.col("id"), total, 5).alias("t"))
         assert [r["t"] for r in df.orderBy(F.monotonically_increasing_id()).collect()] == \
-            ntile_reference(total)
+            ntile_rule(total)
 
 
 def _specs():

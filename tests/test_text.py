@@ -9,7 +9,7 @@ from strata.functions.text import clean_text, clean_text_columns
 KEPT = set(string.ascii_letters + string.digits + " \t\n\r\f.!?")
 
 
-def reference_clean(s):
+def clean_by_rule(s):
     if s is None:
         return None
     return "".join(ch if ch in KEPT else " " for ch in s).upper()
@@ -46,7 +46,7 @@ def test_cleaning_matches_rule_and_laws(spark, texts):
     out = df.select("s", clean_text("s").alias("c"), clean_text(clean_text("s")).alias("cc"),
                     clean_text(F.lower("s")).alias("cl")).collect()
     for r in out:
-        assert r["c"] == reference_clean(r["s"])
+        assert r["c"] == clean_by_rule(r["s"])
         assert r["cc"] == r["c"]
         assert len(r["c"]) == len(r["s"])
         assert not any("a" <= ch <= "z" for ch in r["c"])
