@@ -12,6 +12,7 @@ def run(run_id, uid, inv, status, completed, generated, rtype="model", name=None
 
 
 def history(spark):
+    # A made-up run history for the test.
     results = spark.createDataFrame([
         # m1: newest by clock has no invocation row and must lose to the older run that has one
         run(1, "model.m1", "i1", "success", T(2026, 1, 1, 1), T(2026, 1, 1, 1)),

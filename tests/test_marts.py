@@ -36,6 +36,7 @@ def part(pk, brand="BRAND 1"):
 
 @pytest.fixture()
 def world(spark):
+    # Made-up customers, orders, lines and parts for the test.
     customers = spark.createDataFrame([
         cust(1), cust(2), cust(3), cust(4), cust(5), cust(9),  # 9 has no orders
     ], CUSTOMERS)
