@@ -193,3 +193,10 @@ UNION ALL SELECT 'c_mktsegment', 'varchar(10)', true,
 UNION ALL SELECT 'c_comment', 'varchar(117)', true,
     count(*) FILTER (WHERE length(c_comment) > 117) FROM raw_customer
 """
+
+
+def feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw feed: rows, distinct rows, exact repeats, keys, re-sent keys, null-key rows."""
+    from strata.plans.profiling import FEED_KEYS, feed_profiles
+
+    return feed_profiles({name: read_declared(spark, source_dir, name) for name in FEED_KEYS})
