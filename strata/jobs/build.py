@@ -58,7 +58,8 @@ def check_failed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     spec_df = read_declared(spark, source_dir, "check_specs")
     specs = suite.load_specs(spec_df)
     model.materialize(s.model_name for s in specs)
-    counts = suite.run_suite(spark, model, spec_df, CHECKS_AS_OF, specs).collect()
+    counts = sorted(suite.run_suite(spark, model, spec_df, CHECKS_AS_OF, specs).collect(),
+                    key=lambda r: r["check_id"])
     root = f"{build.Warehouse.default(spark).root}/audit/check_failures/{uuid.uuid4().hex}"
     by_id = {s.check_id: s for s in specs}
     out = []

@@ -167,8 +167,8 @@ def run_suite(spark: SparkSession, model: Callable[[str], DataFrame], spec_df: D
     if not specs:
         return chosen.select(*CHECK_RESULT_COLUMNS[:-1], F.lit(None).cast("bigint").alias("failures"))
     counts = failure_counts(spark, model, specs, as_of)
-    return chosen.select(*CHECK_RESULT_COLUMNS[:-1]).join(counts, "check_id", "left").select(
-        *CHECK_RESULT_COLUMNS)
+    return (chosen.select(*CHECK_RESULT_COLUMNS[:-1]).join(counts, "check_id", "left")
+            .select(*CHECK_RESULT_COLUMNS).orderBy("check_id"))
 
 
 def layer_specs(specs: list[CheckSpec], layer: str) -> list[CheckSpec]:
