@@ -46,20 +46,21 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def spread_unsplit(df: DataFrame, path: str) -> DataFrame:
-    """Spread a feed stored as fewer splits than the session has cores over all of them.
+    """Spread a feed stored as fewer files than the session has cores over all of them.
 
-    A feed written as one large row group is read by one task, and all per-row work up to
-    the first shuffle (cleaning, joins, partial aggregation) would run in that task. Feeds
-    stored as many files already have at least one split per core and pass unchanged, so at
-    scale this adds no shuffle.
+    A feed written as a few large files (often one row group each) is read by a few tasks:
+    Spark splits files by byte ranges, but a row group is read whole by the split holding
+    its middle, so the other splits come back empty. All per-row work up to the first shuffle
+    (cleaning, joins, partial aggregation) would then run in those few tasks. Feeds stored as
+    many files, as large feeds are, pass unchanged, so at scale this adds no shuffle.
     """
     spark = df.sparkSession
     try:
         cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: leave the feed as stored
+        files = len(df.inputFiles())
+    except Exception:  # sessions without these calls: leave the feed as stored
         return df
-    if cores <= 1 or splits >= cores:
+    if cores <= 1 or files >= cores:
         return df
     if stored_bytes(spark, path) < MIN_SPREAD_BYTES:
         return df
