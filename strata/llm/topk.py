@@ -126,13 +126,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, best: int = BEST, id_col: str
     repeat a query's id are that query. Shorter vectors count as if they ended in zeros. All rows
     are searched, block by block, by every block of queries.
     """
-    index, _ = in_blocks(integer_vectors(vectors, id_col, vector_col, scale), BLOCK_ROWS)
+    index, blocks = in_blocks(integer_vectors(vectors, id_col, vector_col, scale), BLOCK_ROWS)
     asked, query_blocks = in_blocks(
         integer_vectors(queries, id_col, vector_col, scale).dropDuplicates(["id"]), QUERY_ROWS)
     pairs = index.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(
         asked.select(F.col("block").alias("asked"), F.col("width").alias("query_width"),
                      F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")),
-        "asked")
+        "asked").repartition(blocks * query_blocks)  # a task for each
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
