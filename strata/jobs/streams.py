@@ -3,8 +3,8 @@
 Each job runs its streaming query until everything that has arrived is processed
 (``availableNow``) and returns the table it maintains. ``max_files_per_trigger`` bounds how
 many newly arrived files one micro-batch takes (all of them by default). Progress lives under
-``<spark.checkpoint.dir>/strata-streams/<job>/<source>``: running a job again resumes from
-its saved progress, so nothing is lost or counted twice across stops and restarts.
+the warehouse folder, beside the job's output: running a job again, also in a new process, resumes
+from its saved progress, so nothing is lost or counted twice across stops and restarts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from strata.jobs.health import LOOK_BACK_END, WATCHED_WAREHOUSE
 from strata.jobs.marts import AS_OF
 from strata.plans import health, marts, suite
 from strata.plans.layers import Layers, silver
+from strata.session import path_exists
 from strata.sources.feeds import conform, read_declared
 from strata.sources.schemas import RAW_LINEITEM, RAW_ORDERS, RUN_RESULTS
 from strata.streaming.io import (
@@ -118,8 +119,8 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the flagship customer value table current while orders and lines arrive.
 
-    Both feeds land exactly once (each micro-batch overwrites its own folder); after each
-    landing the table is rebuilt from everything landed, since a late order can move the
+    Both feeds land exactly once (each micro-batch overwrites its own folder); once both have
+    landed the table is rebuilt from everything landed, since a late order can move the
     quintile scores of every customer. Each rebuild is a new version, named by the time it
     started, so the newest version has seen every landing before it.
     """
@@ -130,10 +131,9 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
     schemas = {"orders": RAW_ORDERS, "lines": RAW_LINEITEM}
 
     def read_landed(kind: str) -> DataFrame:
-        try:
-            return conform(spark.read.parquet(landed[kind]), schemas[kind])
-        except Exception:
+        if not path_exists(spark, landed[kind]):
             return spark.createDataFrame([], schemas[kind])
+        return conform(spark.read.parquet(landed[kind]), schemas[kind])
 
     def refresh() -> None:
         version = int(time.time() * 1000)
@@ -145,17 +145,13 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
     def lander(kind: str):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{landed[kind]}/batch={batch_id:012d}")
-            refresh()
         return on_batch
 
     for kind, feed in (("orders", "raw_orders"), ("lines", "raw_lineitem")):
         stream = read_feed_stream(spark, source_dir, feed, max_files_per_trigger)
         run_until_caught_up(keep_current(stream, place, lander(kind), mode="append", name=kind))
-    got = snap.read()
-    if got is None:
-        refresh()
-        got = snap.read()
-    return got
+    refresh()
+    return snap.read()
 
 
 def _status_stream(spark: SparkSession, source_dir: str, job: str, resource_type: str,

@@ -90,27 +90,17 @@ def _positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
 
 
-# Largest row count sorted in a single task by ``window_tiles``: a few million narrow rows
-# sort in seconds in one task's memory; anything that may be larger is sorted in parallel.
-SINGLE_TASK_ROWS = 2_000_000
-
-
 def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
-                id_col: str | None = None, row_bound: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                id_col: str | None = None) -> DataFrame:
     """Add one exact ``ntile(n)`` column per spec.
 
-    When ``row_bound`` (a proven upper bound on the row count, such as the size of the table
-    the rows come from) is at most ``single_task_rows``, Spark's own window ``ntile`` sorts
-    the rows in one task. Otherwise the rows are sorted in parallel as described in the
-    module docstring, so no task ever holds more than its range of the sort.
+    The rows are sorted in parallel as described in the module docstring, so no task ever holds
+    more than its range of the sort.
 
     Rows that tie on every order column are ordered by a row id, so they are interchangeable
     but always get distinct positions. ``id_col`` names an existing unique, stable id (as made
     by ``with_row_id``), which is kept; otherwise one is made and dropped.
     """
-    if row_bound is not None and row_bound <= single_task_rows:
-        return window_tiles(df, specs, n, id_col=id_col)
     checkpoint_root(df.sparkSession)
     if id_col is None:
         base = with_row_id(df)

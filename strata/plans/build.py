@@ -11,17 +11,20 @@ finished mart data (its folder is named by a fingerprint of the inputs) and comp
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata import __version__
-from strata.plans import marts, suite
+from strata.functions import numeric, text
+from strata.operators import quantiles
+from strata.plans import layers, marts, suite
 from strata.plans.layers import BRONZE_FEEDS, BRONZE_SCHEMAS, Layers, silver_select_sql
 from strata.plans.models import LAYERS, MODELS, ModelInfo, build_gold, downstream
 from strata.session import path_exists, warehouse_root
@@ -127,6 +130,12 @@ class BuildResult:
     gate: tuple | None = None
 
 
+@cache
+def _definitions() -> str:
+    """Fingerprint of the code that defines the models, so that changed marts are built anew."""
+    return sinks.fingerprint(*map(inspect.getsource, (marts, layers, numeric, text, quantiles)))
+
+
 class Build:
     """One build invocation over a source folder into a warehouse."""
 
@@ -144,14 +153,18 @@ class Build:
         self.invocation_id = f"strata-{uuid.uuid4()}"
         self._next_run_id: int | None = None
         self._layers: Layers | None = None
+        self._built: set[str] = set()  # models published by this build
 
     # published objects --------------------------------------------------------------------
     def published(self, name: str) -> DataFrame:
         return self.spark.table(MODELS[name].qualified_name)
 
     def input_frame(self, name: str) -> DataFrame:
-        """An input model: its published object, or (not yet published) computed from the feeds."""
-        if sinks.table_exists(self.spark, MODELS[name].qualified_name):
+        """An input model: published by this build, or else computed from its own feeds.
+
+        An object that an earlier build published may come from another source folder.
+        """
+        if name in self._built:
             return self.published(name)
         if self._layers is None:
             self._layers = Layers(self.spark, self.source_dir)
@@ -169,7 +182,7 @@ class Build:
 
     def model_version(self, name: str) -> str:
         """Fingerprint of a model's definition and of the feed files it is built from."""
-        return sinks.fingerprint(name, __version__, str(self.as_of), self._feed_fingerprint(name))
+        return sinks.fingerprint(name, _definitions(), str(self.as_of), self._feed_fingerprint(name))
 
     def _run_id(self) -> int:
         if self._next_run_id is None:
@@ -200,7 +213,7 @@ class Build:
             return sql
         if info.layer == "silver":
             parent = MODELS[info.inputs[0]]
-            if sinks.table_exists(self.spark, parent.qualified_name):
+            if parent.name in self._built:
                 source = parent.qualified_name
             else:
                 source = f"({bronze_view_sql(self.spark, self.source_dir, parent.name)})"
@@ -218,9 +231,10 @@ class Build:
         started = _now()
         try:
             code = self.publish_model(name)
+            self._built.add(name)
             return started, code, "success", f"published {MODELS[name].materialization}"
         except Exception as exc:
-            return started, "", "error", str(exc)[:2000]
+            return started, "", "error", str(exc)
 
     def _finish(self, name: str, started: dt.datetime, code: str, status: str, message: str,
                 result: BuildResult) -> None:
@@ -251,8 +265,14 @@ class Build:
             sinks.ensure_namespace(self.spark, MODELS[name].namespace)
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             pending = {pool.submit(self._publish_timed, n): n for n in tables}
-            for done in as_completed(pending):
-                self._finish(pending[done], *done.result(), result)
+            stopped: list[Exception] = []
+            for done in as_completed(pending):  # every finished mart is recorded before a stop
+                try:
+                    self._finish(pending[done], *done.result(), result)
+                except Exception as exc:
+                    stopped.append(exc)
+        if stopped:
+            raise stopped[0]
 
     def run_checks(self, specs: list[suite.CheckSpec], spec_df: DataFrame,
                    result: BuildResult, as_of: dt.datetime) -> None:
@@ -308,13 +328,15 @@ def run_build(spark: SparkSession, source_dir: str, layers: Iterable[str] = LAYE
     build = Build(spark, source_dir, warehouse, as_of, record, history_feed_dir, on_model_published)
     names = models if models is not None else selected_models(layers)
     result = BuildResult(build.invocation_id)
-    build.build_models(names, result)
-    if with_checks:
-        spec_df = read_declared(spark, source_dir, "check_specs")
-        specs = [s for s in suite.load_specs(spec_df) if s.model_name in set(names)]
-        when = check_as_of or dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
-        build.run_checks(specs, spec_df, result, when)
-    build.finish(result)
+    try:
+        build.build_models(names, result)
+        if with_checks:
+            spec_df = read_declared(spark, source_dir, "check_specs")
+            specs = [s for s in suite.load_specs(spec_df) if s.model_name in set(names)]
+            when = check_as_of or dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
+            build.run_checks(specs, spec_df, result, when)
+    finally:  # reports rank runs by their invocation, those of a failed build too
+        build.finish(result)
     return build, result
 
 

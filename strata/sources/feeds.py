@@ -33,51 +33,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# Feeds smaller than this are left as stored even when they arrive as a single split.
-MIN_SPREAD_BYTES = 1 << 20
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes under a file or folder, from file-system metadata."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread_unsplit(df: DataFrame, path: str) -> DataFrame:
-    """Spread a feed stored as fewer files than the session has cores over all of them.
-
-    A feed written as a few large files (often one row group each) is read by a few tasks:
-    Spark splits files by byte ranges, but a row group is read whole by the split holding
-    its middle, so the other splits come back empty. All per-row work up to the first shuffle
-    (cleaning, joins, partial aggregation) would then run in those few tasks. Feeds stored as
-    many files, as large feeds are, pass unchanged, so at scale this adds no shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        files = len(df.inputFiles())
-    except Exception:  # sessions without these calls: leave the feed as stored
-        return df
-    if cores <= 1 or files >= cores:
-        return df
-    if stored_bytes(spark, path) < MIN_SPREAD_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-def read_declared(spark: SparkSession, location: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` from a source folder with its declared column types.
-
-    With ``spread`` an under-split feed is spread over the session's cores (see
-    ``spread_unsplit``); rows and values are unchanged either way.
-    """
-    path = feed_path(location, name)
-    raw = spark.read.parquet(path)
-    if spread:
-        raw = spread_unsplit(raw, path)
-    return conform(raw, DECLARED[name])
+def read_declared(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read table ``name`` from a source folder with its declared column types."""
+    return conform(spark.read.parquet(feed_path(location, name)), DECLARED[name])
 
 
 def read_as_found(spark: SparkSession, location: str, name: str) -> DataFrame:

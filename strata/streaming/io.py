@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.session import checkpoint_root, warehouse_root
+from strata.session import warehouse_root
 from strata.sources import sinks
 from strata.sources.feeds import conform, feed_path
 from strata.sources.schemas import DECLARED
@@ -47,8 +47,9 @@ class StreamPlace:
     def __init__(self, spark: SparkSession, job: str, source_dir: str):
         key = sinks.fingerprint(source_dir)
         self.spark = spark
-        self.checkpoints = f"{checkpoint_root(spark)}/strata-streams/{job}/{key}"
-        self.tables = f"{warehouse_root(spark)}/strata/streams/{job}/{key}"
+        root = f"{warehouse_root(spark)}/strata/streams/{job}/{key}"
+        # Progress lies beside the output, so that a new process goes on where the last one stopped.
+        self.checkpoints, self.tables = f"{root}/_progress", f"{root}/tables"
 
     def checkpoint(self, name: str = "main") -> str:
         return f"{self.checkpoints}/{name}"

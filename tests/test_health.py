@@ -99,12 +99,12 @@ def test_model_run_duration_trend_against_brute_force(spark, sf001):
 
     got = health_jobs.model_run_duration_trend(spark, sf001).toPandas()
     raw = pd.read_parquet(f"{sf001}/run_results.parquet")
-    runs = raw[raw["resource_type"] == "model"].copy()
+    runs = raw[raw["resource_type"] == "model"].drop_duplicates("run_id").copy()
     when = runs["execute_completed_at"].fillna(runs["generated_at"])
     runs["run_date"] = when.dt.tz_convert("UTC").dt.date
     want = runs.groupby(["unique_id", "run_date"], dropna=False).agg(
         runs=("run_id", "size"),
-        failed_runs=("status", lambda s: int((s == "error").sum())),
+        failed_runs=("status", lambda s: int(s.isin(["error", "fail"]).sum())),
         avg_seconds=("execution_time", "mean"),
         lo=("execution_time", "min"), hi=("execution_time", "max")).reset_index()
     merged = got.merge(want, on=["unique_id", "run_date"], how="outer", indicator=True)
@@ -115,3 +115,23 @@ def test_model_run_duration_trend_against_brute_force(spark, sf001):
     assert ((both["avg_seconds_x"] - both["avg_seconds_y"]).abs() < 1e-9).all()
     assert ((both["p50_seconds"] >= both["lo"]) & (both["p50_seconds"] <= both["p95_seconds"])
             & (both["p95_seconds"] <= both["hi"])).all()
+
+
+def test_trends_count_copies_once(spark):
+    # made-up runs and queries; each is sent twice
+    day = "timestamp '2026-07-01 10:00:00'"
+    runs = spark.sql(f"""
+        SELECT run_id, 'c' AS unique_id, 'test' AS resource_type, status, 2L AS failures,
+               1.0D AS execution_time, {day} AS execute_completed_at, {day} AS generated_at
+        FROM VALUES (1L, 'pass'), (2L, 'fail'), (3L, 'skipped'), (4L, CAST(NULL AS STRING))
+        AS t(run_id, status)""")
+    row = health.check_failure_trend(runs.union(runs)).first()
+    assert (row["runs"], row["failing_runs"], row["failures"]) == (4, 3, 8)
+    log = spark.sql(f"""
+        SELECT query_id, 'W' AS warehouse_name, {day} AS start_time,
+               CAST(NULL AS TIMESTAMP) AS end_time, 'FAILED_WITH_ERROR' AS execution_status,
+               500L AS total_elapsed_time, 3L AS rows_produced
+        FROM VALUES ('a'), ('b') AS t(query_id)""")
+    row = health.warehouse_query_load(log.union(log)).first()
+    assert (row["queries"], row["failed_queries"], row["live_queries"]) == (2, 2, 2)
+    assert (row["elapsed_seconds"], row["rows_produced"]) == (1.0, 6)

@@ -172,3 +172,12 @@ def test_approximate_scores_follow_their_error_law(spark, request, folder):
         for (v1, s1), (v2, s2) in zip(ordered, ordered[1:]):
             if v2 > v1:
                 assert (s2 >= s1) if score != "r_score" else (s2 <= s1)
+
+
+def test_mean_order_value_is_rounded_once(spark):
+    # 201 made-up orders of 1.99 in all: 0.0099004975... would round up after eight places
+    orders = spark.range(201).selectExpr(
+        "id AS order_key", "7L AS customer_key", "date '1995-01-01' AS order_date",
+        "CAST(IF(id = 0, 1.99, 0) AS DECIMAL(12,2)) AS total_price")
+    row = marts.customer_order_metrics(orders).first()
+    assert str(row["avg_order_value"]) == "0.009900"

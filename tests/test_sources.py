@@ -1,31 +1,7 @@
-from pyspark.sql import functions as F
-
-from strata.sources import feeds
-from strata.sources.feeds import conform, spread_unsplit
+from strata.sources.feeds import conform
 from strata.sources.schemas import RAW_CUSTOMER
 
 
-def test_spread_only_touches_large_single_split_feeds(spark, scratch_dir):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(200_000).select(
-        F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
-    wide.coalesce(1).write.parquet(f"{scratch_dir}/one")
-    wide.repartition(cores * 2).write.parquet(f"{scratch_dir}/many")
-    spark.range(10).coalesce(1).write.parquet(f"{scratch_dir}/small")
-
-    one = spark.read.parquet(f"{scratch_dir}/one")
-    assert len(one.inputFiles()) == 1
-    spread = spread_unsplit(one, f"{scratch_dir}/one")
-    assert spread.rdd.getNumPartitions() == cores
-    assert spread.count() == one.count()
-
-    many = spark.read.parquet(f"{scratch_dir}/many")
-    assert spread_unsplit(many, f"{scratch_dir}/many") is many
-    small = spark.read.parquet(f"{scratch_dir}/small")
-    assert spread_unsplit(small, f"{scratch_dir}/small") is small
-    assert feeds.MIN_SPREAD_BYTES > 0
-
-
 def test_conform_casts_and_fills_declared_columns(spark):
     # made-up feed rows for the test: a balance stored as text, two columns missing
     df = spark.createDataFrame([(1, "A", "12.50", "extra")],

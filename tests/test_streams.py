@@ -76,3 +76,25 @@ def test_snapshots_keep_only_recent_versions_they_wrote(spark, scratch_dir):
             snap.write(spark.range(1, 3).withColumnRenamed("id", "k"), b)
     assert snap.versions() == [0, 4, 5]
     assert sorted(r["k"] for r in snap.read().collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_streams_go_on_in_a_session_with_another_checkpoint_folder(spark, sf001, scratch_dir):
+    """A new process has a new checkpoint folder; output and progress must still fit together."""
+    src = _split_feed(spark, sf001, scratch_dir, ["raw_lineitem", "raw_orders"])
+    feed = f"{src}/raw_lineitem.parquet"
+    files = sorted(f for f in os.listdir(feed) if f.startswith("part-"))
+    late = spark.read.parquet(f"{feed}/{files[0]}")
+    jobs = [(streams.product_performance_stream, mart_jobs.product_performance),
+            (streams.silver_lineitems_stream, layer_jobs.silver_lineitems)]
+    for stream, _ in jobs:
+        stream(spark, src, 1)
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(f"{scratch_dir}-other")
+    late.coalesce(1).write.mode("append").parquet(feed)
+    for stream, batch in jobs:
+        assert _rows(stream(spark, src)) == _rows(batch(spark, src))
+    value = streams.customer_value_behaviour_stream(spark, src)
+    assert _rows(value.select("customer_key", "total_orders", "gross_line_revenue")) == _rows(
+        mart_jobs.customer_value_behaviour(spark, src).select(
+            "customer_key", "total_orders", "gross_line_revenue"))
+    spark.sparkContext.setCheckpointDir(before)

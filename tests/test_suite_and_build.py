@@ -95,8 +95,13 @@ def test_restart_ends_like_a_clean_build(spark, sf001, scratch_dir):
     with pytest.raises(Stop):
         build.run_build(spark, sf001, warehouse=wh, on_model_published=stop_after_first_mart,
                         check_as_of=AS_OF)
-    stopped_runs = build.RunHistory(spark, wh).results().count()
-    assert stopped_runs == 9
+    # All three marts were published by then, so each of them is on record, and one invocation.
+    history = build.RunHistory(spark, wh)
+    recorded = {r["name"] for r in history.results().where("status = 'success'").collect()}
+    assert recorded == set(MODELS)
+    assert history.results().select("invocation_id").distinct().count() == 1
+    assert spark.read.parquet(wh.invocations_path).count() == 1
+    stopped_runs = history.results().count()
     b, _ = build.run_build(spark, sf001, warehouse=wh, check_as_of=AS_OF)
     out = {r["model_name"]: r["row_count"] for r in build.build_output(b, list(MODELS)).collect()}
     model = ModelSet(spark, sf001)
@@ -109,6 +114,14 @@ def test_restart_ends_like_a_clean_build(spark, sf001, scratch_dir):
     assert {r["model_name"] for r in result.check_rows} <= set(names)
 
 
+def test_a_layer_is_built_from_its_own_source_folder(spark, sf001, odd, scratch_dir):
+    wh = build.Warehouse(spark, f"{scratch_dir}/wh")
+    build.run_build(spark, sf001, ["bronze"], with_checks=False, warehouse=wh)
+    b, _ = build.run_build(spark, odd, ["silver"], with_checks=False, warehouse=wh)
+    wanted = spark.read.parquet(f"{odd}/raw_customer.parquet").count()
+    assert b.published("silver_customers").count() == wanted
+
+
 def test_failed_rows_are_stored_for_every_failed_check(spark, odd):
     from strata.jobs import build as build_jobs
 
