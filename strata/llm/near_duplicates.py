@@ -6,9 +6,10 @@ two of them agree in a register about as often as their sets overlap. Bands of r
 likely partners together, a likelihood over all registers estimates how much they share, and what
 remains is confirmed on the full sets.
 
-Large groups of copies never meet pair by pair. Equal sets count as one. In each bucket, members are
-compared with a few pivots; a bucket is done as soon as all its members are linked, by whatever way.
-Pivots that met everyone in their bucket leave it, and the rest go on with more pivots.
+Large groups of copies never meet pair by pair in a table. Equal sets count as one. Members of a
+bucket are compared with one pivot first, which links most groups; a bucket is done as soon as all
+its members are linked, by whatever way. Members of the others are compared inside tasks, in blocks
+of bounded size, and only links leave a task.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ BANDS, ROWS = 40, 4  # sets at the limit meet in no band once in four million ti
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 DOUBT = 0.2  # below the limit by so much, an estimate is proof enough: over five deviations
 SLICE_BYTES = 512 << 10
-MORE_PIVOTS = 4
+BLOCK_MEMBERS = 512
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,20 +141,78 @@ def confirmed(pairs: DataFrame, material: DataFrame) -> DataFrame:
                         .reshape(batch.num_rows, -1) for x in "ab")
             sizes = [np.array([len(x) // 8 for x in map(
                 pa.BinaryScalar.as_buffer, batch.column(f"shingles_{x}"))], np.float64) for x in "ab"]
-            alike = estimated_likeness(one, two, *sizes) >= LIKENESS / 100 - DOUBT
-            for row in np.flatnonzero(alike):
-                sets = np.concatenate([np.frombuffer(
-                    batch.column(f"shingles_{x}")[row].as_buffer(), np.uint64) for x in "ab"])
-                sets.sort()
-                shared = int((sets[1:] == sets[:-1]).sum())
-                alike[row] = 100 * shared >= LIKENESS * (len(sets) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+            linked = estimated_likeness(one, two, *sizes) >= LIKENESS / 100 - DOUBT
+            for row in np.flatnonzero(linked):
+                linked[row] = alike(*(np.frombuffer(
+                    batch.column(f"shingles_{x}")[row].as_buffer(), np.uint64) for x in "ab"))
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     kind = material.schema["id"].dataType.simpleString()
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(
         compare, f"a {kind}, b {kind}")
 
 
+def with_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, root) after links (a, b) between roots have joined some of them."""
+    joined = smallest_reachable(links).withColumnRenamed("root", "lowest")
+    return roots.join(joined, F.col("root") == F.col("node"), "left").select(
+        "id", F.coalesce("lowest", "root").alias("root"))
+
+
+def links_in_blocks(members: DataFrame) -> DataFrame:
+    """Links (a, b) between roots, for rows (bucket, id, root, sketch, bands, shingles).
+
+    A large bucket is dealt into parts, and every two parts meet in one task. Two members are
+    compared only in the first band that they share, and only if they aren't linked by then.
+    """
+    parts = members.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    dealt = members.join(parts, "bucket").withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        bucket, low, high = (x.as_py() for x in key)
+        part, roots = table["part"].to_numpy(), table["root"].to_pylist()
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(
+            len(part), -1)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(part), -1)
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        group = np.unique(np.array(roots, dtype=object), return_inverse=True)[1]
+        here = np.argmax(bands == bucket, axis=1)
+        links = []
+        for i in range(len(part)):
+            # Inside one part each pair comes once; between two parts the lower one leads.
+            near = np.arange(i + 1, len(part)) if low == high else (
+                np.flatnonzero(part == high) if part[i] == low else part[:0])
+            near = near[group[near] != group[i]]
+            if not len(near):
+                continue
+            near = near[~(bands[near, :here[i]] == bands[i, :here[i]]).any(axis=1)]
+            # Registers agree about as often as sets overlap, which is estimate enough here.
+            near = near[(sketch[near] == sketch[i]).mean(axis=1) >= LIKENESS / 100 - DOUBT]
+            for j in near:
+                if group[j] != group[i] and alike(sets[i], sets[j]):
+                    links.append((roots[i], roots[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table({name: pa.array([x[k] for x in links], table.schema.field("root").type)
+                         for k, name in enumerate("ab")})
+
+    kind = members.schema["root"].dataType.simpleString()
+    return dealt.select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part", "root", "sketch", "bands", "shingles").groupBy("bucket", "low", "high").applyInArrow(
+        compare, f"a {kind}, b {kind}")
+
+
+def alike(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sets in order share at least LIKENESS percent of their union."""
+    both = np.concatenate([one, two])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= LIKENESS * (len(both) - shared)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: n_shingles, component_id and whether it is the one to keep.
 
@@ -179,33 +238,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = open_.select("id").distinct()
     material = stored(
         shingle_sets(rows.join(wanted, "id", "left_semi")).dropDuplicates(["id"]).join(
-            sketched.select("id", "sketch").dropDuplicates(["id"]), "id"), "shingle-sets")
-    roots = stored(wanted.select("id", F.col("id").alias("root")), "roots")
-
-    pivots = 1
-    while True:
-        placed = open_.join(roots, "id")
-        unlinked = placed.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_ = stored(placed.join(unlinked.select("bucket"), "bucket", "left_semi"), "buckets")
-        if open_.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
-        chosen = open_.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("id", "root")).alias("pivot")).select(
-            "bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.root").alias("pivot_root"))
-        pairs = open_.join(chosen, "bucket").where("root != pivot_root").select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        links = stored(confirmed(pairs, material), "links")
-        merged = links.join(roots.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
-            roots.select(F.col("id").alias("b"), F.col("root").alias("y")), "b")
-        joined = smallest_reachable(merged.select(
-            F.col("x").alias("a"), F.col("y").alias("b"))).withColumnRenamed("root", "lowest")
-        roots = stored(roots.join(joined, F.col("root") == F.col("node"), "left").select(
-            "id", F.coalesce("lowest", "root").alias("root")), "roots")
-        open_ = open_.select("id", "bucket").join(
-            chosen.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
-        pivots *= MORE_PIVOTS
+            sketched.select("id", "sketch", "bands").dropDuplicates(["id"]), "id"), "shingle-sets")
+
+    pivots = open_.groupBy("bucket").agg(F.min("id").alias("pivot"))
+    pairs = open_.join(pivots, "bucket").where("id != pivot").select(
+        F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    roots = stored(with_roots(wanted.select("id", F.col("id").alias("root")),
+                              confirmed(pairs, material)), "roots")
+    # The pivots have met all others of their buckets. Only unlinked members are left to compare.
+    placed = open_.join(pivots, "bucket").where("id != pivot").join(roots, "id")
+    unlinked = placed.groupBy("bucket").agg(
+        F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    rest = stored(placed.join(unlinked, "bucket", "left_semi").select(
+        "bucket", "id", "root"), "buckets")
+    roots = with_roots(roots, links_in_blocks(rest.join(material, "id")))
     found = members.join(roots.select(F.col("id").alias("first"), "root"), "first", "left")
     component = F.coalesce("root", "first")
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
