@@ -159,17 +159,37 @@ def with_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
         "id", F.coalesce("lowest", "root").alias("root"))
 
 
+def commonest_roots(members: DataFrame) -> DataFrame:
+    """(bucket, main, member, settled, all) for rows (bucket, id, root).
+
+    ``main`` is the root that most of a bucket's rows have, ``settled`` their number and ``member``
+    one of them, chosen by hash; ``all`` counts the whole bucket.
+    """
+    groups = members.groupBy("bucket", "root").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.min_by("id", F.xxhash64("id", "bucket")).alias("member"))
+    order = F.struct("count", "root")
+    return groups.groupBy("bucket").agg(
+        F.max_by("root", order).alias("main"), F.max_by("member", order).alias("member"),
+        F.max("count").alias("settled"), F.sum("count").alias("all"))
+
+
 def links_in_blocks(members: DataFrame) -> DataFrame:
     """Links (a, b) between roots, for rows (bucket, id, root, sketch, bands, shingles).
 
-    A large bucket is dealt into parts, and every two parts meet in one task. Two members are
-    compared only in the first band that they share, and only if they aren't linked by then.
+    Members with a bucket's commonest root are linked already, so only the others have anyone left
+    to meet. Both kinds are dealt into parts of bounded size, and every part of the others meets
+    every part in one task. Two members are compared only in the first band that they share, and
+    only if they aren't linked by then.
     """
-    parts = members.groupBy("bucket").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    dealt = members.join(parts, "bucket").withColumn("part", part).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts = commonest_roots(members).select(
+        "bucket", "main", F.ceil((F.col("all") - F.col("settled")) / BLOCK_MEMBERS).cast(
+            "int").alias("open"), F.ceil(F.col("settled") / BLOCK_MEMBERS).cast("int").alias("done"))
+    settled, place = F.col("root") == F.col("main"), F.xxhash64("id")
+    dealt = members.join(parts, "bucket").withColumn("part", F.when(
+        settled, F.col("open") + F.pmod(place, F.col("done"))).otherwise(
+        F.pmod(place, F.col("open"))).cast("int")).withColumn("other", F.explode(F.sequence(
+            F.lit(0), F.col("open") - 1 + F.when(settled, 0).otherwise(F.col("done")))))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         bucket, low, high = (x.as_py() for x in key)
@@ -245,8 +265,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     roots = stored(with_roots(wanted.select("id", F.col("id").alias("root")),
                               confirmed(pairs, material)), "roots")
-    # The pivots have met all others of their buckets. Only unlinked members are left to compare.
-    placed = open_.join(pivots, "bucket").where("id != pivot").join(roots, "id")
+    # Buckets of one group share their first pivots. Whoever these left alone meets one more
+    # linked member in each bucket, chosen by hash and so mostly another one each time.
+    placed = stored(open_.join(pivots, "bucket").where("id != pivot").join(roots, "id").select(
+        "bucket", "id", "root"), "buckets")
+    pairs = placed.join(commonest_roots(placed), "bucket").where("root != main").select(
+        F.col("member").alias("a"), F.col("id").alias("b")).distinct()
+    links = confirmed(pairs, material)
+    for name in "ab":
+        root = roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
+        links = links.join(root, name)
+    roots = stored(with_roots(roots, links.select(
+        F.col("root_a").alias("a"), F.col("root_b").alias("b"))), "roots")
+    # The first pivots have met all others of their buckets. Only unlinked members are left.
+    placed = placed.select("bucket", "id").join(roots, "id")
     unlinked = placed.groupBy("bucket").agg(
         F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rest = stored(placed.join(unlinked, "bucket", "left_semi").select(
