@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import build, marts, suite
+from strata.plans import build, incidents, marts, suite
 from strata.plans.models import MODELS, ModelSet, layer_models
+from strata.plans.profiling import FEED_KEYS, feed_profiles
 from strata.sources.feeds import read_declared
+from strata.sources.schemas import FEED_COUNTS
+from strata.sources.sinks import append_rows
 
 AS_OF = marts.DEFAULT_AS_OF
 CHECKS_AS_OF = dt.datetime(1999, 1, 1, tzinfo=dt.timezone.utc)
@@ -90,3 +93,21 @@ def ci_changed_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema).select(
         "rebuilt_models", "checks_run", "passed", "warned", "failed",
         F.col("blocked").alias("blocked"))
+
+
+def feed_volume_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw feed's counts compared with its previous build, to catch lost or repeated rows.
+
+    This build's counts are appended to ``<warehouse>/strata/history/feed_counts``, laid out as the
+    ``feed_counts`` table that the next comparison reads.
+    """
+    profiles = feed_profiles({name: read_declared(spark, source_dir, name) for name in FEED_KEYS})
+    compared = incidents.feed_volume_change(
+        profiles, read_declared(spark, source_dir, "feed_counts"))
+    rows = compared.collect()  # one for each feed
+    built_at = dt.datetime.now(dt.timezone.utc)
+    append_rows(spark.createDataFrame([
+        (uuid.uuid4().int >> 65, r["feed_name"], built_at, r["row_count"], r["exact_repeats"],
+         r["resent_keys"]) for r in rows], FEED_COUNTS),
+        f"{build.Warehouse.default(spark).root}/history/feed_counts")
+    return spark.createDataFrame(rows, compared.schema)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import health
+from strata.plans import health, incidents
 from strata.sources.feeds import read_declared
 
 
@@ -81,3 +81,15 @@ def warehouse_query_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per warehouse and hour: queries started, failed and still live, elapsed time, rows."""
     (log,) = _history(spark, source_dir, "query_history")
     return health.warehouse_query_load(log)
+
+
+def run_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unbroken series of problem runs of a model or check, and when it recovered."""
+    (results,) = _history(spark, source_dir, "run_results")
+    return incidents.run_incidents(results)
+
+
+def model_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model runs that wrote far more or fewer rows than the model's runs of the last 14 days."""
+    (results,) = _history(spark, source_dir, "run_results")
+    return incidents.model_volume_anomalies(results)

@@ -144,6 +144,15 @@ CHECK_SPECS = _schema(
     ("max_age_hours", T.LongType()),
 )
 
+FEED_COUNTS = _schema(
+    ("count_id", T.LongType()),
+    ("feed_name", T.StringType()),
+    ("built_at", T.TimestampType()),
+    ("row_count", T.LongType()),
+    ("exact_repeats", T.LongType()),
+    ("resent_keys", T.LongType()),
+)
+
 # Every table the jobs read, by the name of its file (``<name>.parquet``) in a source folder.
 DECLARED = {
     "raw_customer": RAW_CUSTOMER,
@@ -156,4 +165,5 @@ DECLARED = {
     "run_results": RUN_RESULTS,
     "query_history": QUERY_HISTORY,
     "check_specs": CHECK_SPECS,
+    "feed_counts": FEED_COUNTS,
 }
