@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import health, incidents
+from strata.plans.build import publish_report
 from strata.sources.feeds import read_declared
 
 
@@ -41,21 +42,25 @@ def refresh_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each layer table or view is refreshed by its latest run, problems first."""
     models, results, invocations = _history(
         spark, source_dir, "run_models", "run_results", "run_invocations")
-    return health.refresh_status(models, results, invocations)
+    return publish_report(
+        spark, "refresh_status", health.refresh_status(models, results, invocations))
 
 
 def latest_model_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest status of every non-ephemeral model, failures and never-run models first."""
     models, results, invocations = _history(
         spark, source_dir, "run_models", "run_results", "run_invocations")
-    return health.latest_model_status(models, results, invocations)
+    return publish_report(
+        spark, "latest_model_status", health.latest_model_status(models, results, invocations))
 
 
 def latest_test_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest outcome of every declared check with its parent model, problems first."""
     tests, models, results, invocations = _history(
         spark, source_dir, "run_tests", "run_models", "run_results", "run_invocations")
-    return health.latest_test_status(tests, models, results, invocations)
+    return publish_report(
+        spark, "latest_test_status",
+        health.latest_test_status(tests, models, results, invocations))
 
 
 def running_queries(spark: SparkSession, source_dir: str) -> DataFrame:

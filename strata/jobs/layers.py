@@ -1,60 +1,55 @@
-"""Jobs of the bronze and silver layers, and the text cleaning job."""
+"""Jobs that publish the bronze and silver views, and the text cleaning job."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.text import clean_text_columns
-from strata.plans.layers import Layers, bronze
+from strata.plans.build import publish
 from strata.sources.feeds import read_declared
 
-def _silver(spark: SparkSession, source_dir: str) -> Layers:
-    return Layers(spark, source_dir)
-
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw customer feed, every row and column, on its declared schema."""
-    return bronze(read_declared(spark, source_dir, "raw_customer"), "bronze_customers")
+    return publish(spark, source_dir, "bronze_customers")
 
 
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order feed, every row and column, on its declared schema."""
-    return bronze(read_declared(spark, source_dir, "raw_orders"), "bronze_orders")
+    return publish(spark, source_dir, "bronze_orders")
 
 
 def bronze_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order-line feed, every row and column, on its declared schema."""
-    return bronze(read_declared(spark, source_dir, "raw_lineitem"), "bronze_lineitems")
+    return publish(spark, source_dir, "bronze_lineitems")
 
 
 def bronze_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw part catalog feed, every row and column, on its declared schema."""
-    return bronze(read_declared(spark, source_dir, "raw_part"), "bronze_parts")
+    return publish(spark, source_dir, "bronze_parts")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned customers: six renamed columns, name and segment normalized."""
-    return _silver(spark, source_dir)["silver_customers"]
+    return publish(spark, source_dir, "silver_customers")
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders: seven columns, status and priority normalized, date as a date."""
-    return _silver(spark, source_dir)["silver_orders"]
+    return publish(spark, source_dir, "silver_orders")
 
 
 def silver_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines: nine columns, flags normalized; lines keep no key."""
-    return _silver(spark, source_dir)["silver_lineitems"]
+    return publish(spark, source_dir, "silver_lineitems")
 
 
 def silver_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned parts: seven columns with name, manufacturer, brand and type normalized."""
-    return _silver(spark, source_dir)["silver_parts"]
+    return publish(spark, source_dir, "silver_parts")
 
 
 def clean_text_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer feed with its name and segment columns cleaned, all else unchanged."""
     raw = read_declared(spark, source_dir, "raw_customer")
     return clean_text_columns(raw, ["c_name", "c_mktsegment"])
-

@@ -1,4 +1,4 @@
-"""Jobs of the gold marts and the customer value scores."""
+"""Jobs that publish the gold marts, and the steps of the customer value scores."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import marts
+from strata.plans.build import publish
 from strata.plans.layers import Layers
 
 AS_OF = marts.DEFAULT_AS_OF
@@ -18,14 +19,12 @@ def _silver(spark: SparkSession, source_dir: str) -> Layers:
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer with an order: distinct orders, order value, first and last order date."""
-    s = _silver(spark, source_dir)
-    return marts.customer_order_summary(s["silver_customers"], s["silver_orders"])
+    return publish(spark, source_dir, "gold_customer_order_summary").orderBy("customer_key")
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sold part: total quantity and net revenue."""
-    s = _silver(spark, source_dir)
-    return marts.product_performance(s["silver_parts"], s["silver_lineitems"])
+    return publish(spark, source_dir, "gold_product_performance")
 
 
 def customer_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,8 +67,6 @@ def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_value_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship 28-column customer value table, ordered by customer key."""
-    s = _silver(spark, source_dir)
-    return marts.customer_value_behaviour(
-        s["silver_customers"], s["silver_orders"], s["silver_lineitems"], s["silver_parts"], AS_OF
-    )
+    mart = publish(spark, source_dir, "gold_customer_value_behaviour", AS_OF)
+    return mart.orderBy(mart["customer_key"].asc_nulls_last())
 

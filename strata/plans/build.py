@@ -127,7 +127,6 @@ class BuildResult:
     models: list[tuple[str, str, str, str, int]] = field(default_factory=list)
     model_runs: list[dict] = field(default_factory=list)
     check_rows: list = field(default_factory=list)
-    gate: tuple | None = None
 
 
 @cache
@@ -340,6 +339,51 @@ def run_build(spark: SparkSession, source_dir: str, layers: Iterable[str] = LAYE
     return build, result
 
 
+def publish(spark: SparkSession, source_dir: str, name: str,
+            as_of: dt.date = marts.DEFAULT_AS_OF) -> DataFrame:
+    """Publish one model alone, without checks or a recorded run, and return what it holds."""
+    build = Build(spark, source_dir, as_of=as_of, record=False)
+    build.publish_model(name)
+    return build.published(name)
+
+
+def publish_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Publish a sorted health report as view ``gold_data_health.<name>`` and return its rows.
+
+    The rows are kept under the warehouse with their place in the order, so that readers of the
+    view get the finished report, problems first, and don't scan the run history again.
+    """
+    location = f"{Warehouse.default(spark).root}/reports/{name}/{uuid.uuid4().hex}"
+    report.withColumn("place", F.monotonically_increasing_id()).write.parquet(location)
+    view = f"gold_data_health.{name}"
+    sinks.publish_view(
+        spark, view, f"SELECT {', '.join(report.columns)} FROM parquet.`{location}` ORDER BY place")
+    return spark.table(view)
+
+
+class PromotionBlockedError(RuntimeError):
+    """A build isn't fit to be promoted."""
+
+
+def promote(build: Build, result: BuildResult) -> list[str]:
+    """Point the tables of ``release_<schema>`` at the marts of a checked build.
+
+    Refused, with all release tables left as they are, when no checks ran or when an error-level
+    check failed. Returns the promoted tables.
+    """
+    failed = [r["check_id"] for r in result.check_rows if r["failures"] and r["severity"] != "warn"]
+    if failed or not result.check_rows:
+        raise PromotionBlockedError(f"failed checks: {sorted(failed)}" if failed else "no checks ran")
+    promoted = []
+    for info in MODELS.values():
+        if info.layer == "gold" and info.name in build._built:
+            table = f"release_{info.schema}.{info.name}"
+            location = build.warehouse.table_path(info, build.model_version(info.name))
+            sinks.replace_table(build.spark, table, None, location)
+            promoted.append(table)
+    return promoted
+
+
 def build_output(build: Build, names: Iterable[str]) -> DataFrame:
     return build.row_counts(names).select(*BUILD_COLUMNS)
 
