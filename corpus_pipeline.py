@@ -28,14 +28,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language that isn't plainly another one than declared."""
+    """Documents but those in no known language, or plainly in another one than declared.
+
+    A language that the text model hasn't learned can't be judged, so what declares it stays.
+    Without any learned language everything stays.
+    """
     rows = docs.select(
         F.struct("*").alias("id"), "text", F.col("lang").alias("declared"),
         F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
-    found = identify_languages(rows, fit_trigrams(docs, "lang"))
+    model = fit_trigrams(docs, "lang")
+    learned = [name for name in model.languages if name != OTHER]
+    if not learned:
+        return docs
+    found = identify_languages(rows, model)
+    unjudged = F.coalesce(~F.col("declared").isin(learned), F.lit(False))
     mislabelled = F.coalesce(F.col("declared") != F.col("language"), F.lit(False)) & (
         F.col("confidence") >= SURE)
-    return found.where((F.col("language") != OTHER) & ~mislabelled).select("id.*")
+    return found.where(unjudged | ((F.col("language") != OTHER) & ~mislabelled)).select("id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import byte_slices, stored
-from strata.llm.sampling import sampled_rows
 from strata.llm.words import text_buffer
 
-SAMPLE_DOCUMENTS = 8000
-LANGUAGES = 64  # the most common ones of the sample; each needs a table of 512 kB
+SAMPLE_DOCUMENTS = 8000  # of each language
+LANGUAGES = 64  # the most common ones; each needs a table of 512 kB
 CELLS = 1 << 16
 OTHER = "und"  # text that no language explains better than chance does
 WEIGHT = 0.2  # of one trigram, since neighbouring trigrams repeat each other's evidence
@@ -66,10 +65,18 @@ class TrigramModel:
 
 def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
                  id_col: str = "doc_id", text_col: str = "text") -> TrigramModel:
-    """Count trigrams in at most ``sample`` documents whose language is stated."""
-    known = docs.where(F.col(language).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(language).cast("string").alias("language"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    """Count trigrams in documents whose language is stated, about ``sample`` of each language.
+
+    A language with fewer documents is learned from all of them. Hashes choose, so the choice does
+    not depend on how the table is stored.
+    """
+    known = docs.select(
+        F.col(language).cast("string").alias("language"), F.col(text_col).alias("text"),
+        F.xxhash64(id_col, text_col).alias("place")).where("language IS NOT NULL")
+    common = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows")).orderBy(
+        F.desc("rows"), "language").limit(LANGUAGES)
+    chosen = known.join(F.broadcast(common), "language").where(
+        F.pmod("place", F.lit(1 << 30)) * F.lit(1 / (1 << 30)) * F.col("rows") < sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -87,13 +94,11 @@ def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
                 [pa.array([name] * len(cells)), pa.array(cells, pa.int32()),
                  pa.array(found[cells], pa.int64())], ["language", "cell", "n"])
 
-    cells = sampled_rows(known, texts, sample, "id").select("language", "text").mapInArrow(
+    cells = chosen.select("language", "text").mapInArrow(
         count, "language string, cell int, n long").groupBy("language", "cell").agg(
         F.sum("n").alias("n"))
-    totals = cells.groupBy("language").agg(F.sum("n").alias("total"))
-    common = totals.orderBy(F.desc("total"), "language").limit(LANGUAGES)
     counts: dict[str, np.ndarray] = {}
-    for row in cells.join(F.broadcast(common), "language").collect():  # CELLS x LANGUAGES at most
+    for row in cells.collect():  # CELLS x LANGUAGES at most
         counts.setdefault(row["language"], np.zeros(CELLS))[row["cell"]] = row["n"]
     return TrigramModel(counts)
 

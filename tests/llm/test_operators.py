@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (
     decontamination,
     language,
@@ -227,3 +228,17 @@ def test_language_evidence_on_held_out_documents(spark, data_root):
     assert len(got) == rows.count() and (got.language == got.lang).mean() > 0.97
     empty = rows.limit(1).withColumn("text", none).union(rows.limit(0))
     assert language.identify_languages(empty, model).count() == 1
+
+
+def test_rare_and_unlearned_languages_stay(spark, data_root, monkeypatch):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    spanish = table.where("lang = 'es'").orderBy("doc_id").limit(1)
+    rare = stored(table.where("lang != 'es'").union(spanish), "test-docs")
+    assert "es" in language.fit_trigrams(rare, "lang", sample=20).languages
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    for name in ("de", "es"):
+        assert kept.where(F.col("lang") == name).count() == table.where(
+            F.col("lang") == name).count()
+    silent = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, silent, "").count() == table.count()
