@@ -242,3 +242,14 @@ def test_rare_and_unlearned_languages_stay(spark, data_root, monkeypatch):
             F.col("lang") == name).count()
     silent = table.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, silent, "").count() == table.count()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text, other = ("some text of seven words or more " * 2 + word for word in ("here", "there"))
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (None, text), (None, other + " and quite another end"),
+            (2, long), (3, long + " more"), (3, "a text that stands alone under a reused number")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [rows[0], rows[3], rows[4], rows[6]], key=str)
