@@ -87,8 +87,9 @@ class ImpactIndex:
         vectors, queries = self.vectors[:, :width], queries[:, :width]
         weights = queries.astype(np.float64)
         length = np.sqrt((weights**2).sum(axis=1))
-        open_, scores = np.arange(len(queries)), np.zeros((len(queries), n))
-        kth = n - best - 1  # one more than asked for, since a query may find itself
+        # Rows of the query itself never count, however many there are.
+        open_, scores = np.arange(len(queries)), np.where(self.ids == own[:, None], -np.inf, 0.0)
+        kth = n - best
         for k, level in enumerate(self.levels):
             segment = np.where(self.impacts[:, :width] == level, vectors, 0).astype(np.float64)
             scores += weights[open_] @ segment.T
@@ -97,7 +98,7 @@ class ImpactIndex:
             slack = length[open_, None] * (self.left[k] * (1 + 1e-9)) + 1
             proven = np.partition(scores - slack, kth, axis=1)[:, kth]
             possible = scores + slack >= proven[:, None]
-            closed = possible.sum(axis=1) <= max(best + 1, n // FEW)
+            closed = possible.sum(axis=1) <= max(best, n // FEW)
             for row in np.flatnonzero(closed):
                 yield self._exact(open_[row], np.flatnonzero(possible[row]), own, queries, best)
             open_, scores = open_[~closed], scores[~closed]
@@ -105,7 +106,7 @@ class ImpactIndex:
                 return
         for row in range(len(open_)):
             # All segments are in: only rounding is left to doubt.
-            doubt = 1 + 1e-9 * np.abs(scores[row]).max(initial=0)
+            doubt = 1 + 1e-9 * np.abs(scores[row]).max(initial=0, where=scores[row] > -np.inf)
             least = np.partition(scores[row], kth)[kth] - doubt if kth > 0 else -np.inf
             yield self._exact(open_[row], np.flatnonzero(scores[row] >= least), own, queries, best)
 

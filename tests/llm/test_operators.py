@@ -174,6 +174,22 @@ def test_top_k_equals_all_scores(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_repeated_rows_of_a_query_take_no_place(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(300, 8)).round(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    longest = max(rows, key=lambda row: np.dot(row[1], row[1]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = df.where(F.col("vec_id") == longest[0])
+    want = topk.top_k(df, asked).orderBy("rank").collect()
+    assert len(want) == 5
+    for copies in (1, 7):
+        repeated = df.union(spark.createDataFrame([longest] * copies, df.schema))
+        assert topk.top_k(repeated, asked).orderBy("rank").collect() == want
+    same = spark.createDataFrame(rows[:1] * 20 + rows[1:4], df.schema)
+    assert topk.top_k(same, same.limit(1)).count() == 3
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     link = F.when(F.col("id") < 900, F.col("id") % 300).when(F.col("id") < 2000, 5000)
     got = sharding.balanced_shards(spark.range(3001).select("id", link.alias("link"))).toPandas()
