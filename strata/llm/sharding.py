@@ -2,13 +2,14 @@
 
 Balanced label propagation: documents start in shards by hash. In each round the documents of a link
 group move towards the shard that holds most of them, as far as quotas allow; so a group too large
-for one shard fills one after the other. Documents without links take the room that is left, which
+for one shard fills one after the other. Where shards are full, small groups swap places. Documents without links take the room that is left, which
 makes the counts exact. Everything is joins, grouping and sums; only tables of a fixed size, a few
 numbers for each shard, reach the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,41 +28,58 @@ def chosen(values: list, index: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), index + 1)
 
 
+def fitting_steps(demand: np.ndarray, free: list[int]) -> np.ndarray:
+    """How many steps of moves fit, for each pair of shards.
+
+    ``demand`` counts moves by shard, target and step; ``free`` is each shard's room, below 0 if it
+    is too full. Two shards swap as many rows as both have for each other. Further moves take the
+    room that is left then.
+    """
+    upto = demand.cumsum(axis=2)
+    total = upto[:, :, -1]
+    fits = (upto <= np.minimum(total, total.T)[:, :, None]).sum(axis=2)
+    later = np.arange(demand.shape[2]) >= fits[:, :, None]
+    swapped = np.where(later, 0, demand).sum(axis=2)
+    left = np.array(free) + swapped.sum(axis=1) - swapped.sum(axis=0)
+    more = np.where(later, demand, 0).sum(axis=0).cumsum(axis=1)
+    return np.maximum(fits, (more <= left[:, None]).sum(axis=1))
+
+
 def propagate(linked: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
     """Move rows (id, link, links, shard) towards their group's shard, ``room`` rows a shard.
 
-    ``links`` is the group's size. A small group moves as one, a large one row by row.
+    ``links`` is the group's size. A small group moves as one, a large one row by row and only into
+    shards with room. Equal votes are decided anew in each round, so that swaps find partners.
     """
     shards = len(room)
-    for _ in range(rounds):
+    for turn in range(rounds):
         held = dict.fromkeys(range(shards), 0) | {
             row["shard"]: row["count"] for row in linked.groupBy("shard").count().collect()}
-        free = [max(0, room[k] - held[k]) for k in range(shards)]
-        votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        wanted = votes.where(chosen([n > 0 for n in free], F.col("shard"))).groupBy("link").agg(
-            F.max(F.struct("votes", F.xxhash64("link", "shard"), "shard")).alias("best"))
+        free = [room[k] - held[k] for k in range(shards)]
+        whole = F.col("links") <= max(2, min(room) // WHOLE)
+        draw = F.xxhash64("link", "shard", F.lit(turn))
+        votes = linked.groupBy("link", "links", "shard").agg(F.count(F.lit(1)).alias("votes"))
+        wanted = votes.where(whole | chosen([n > 0 for n in free], F.col("shard"))).groupBy(
+            "link").agg(F.max(F.struct("votes", draw.alias("draw"), "shard")).alias("best"))
         own = votes.select("link", "shard", "votes")
         moves = linked.join(own, ["link", "shard"]).join(wanted, "link", "left")
-        tie = F.struct(F.col("votes"), F.xxhash64("link", "shard"))
         moving = (F.col("best.shard") != F.col("shard")) & (
-            F.struct("best.votes", F.col("best.col2")) > tie)
-        whole = F.col("links") <= max(2, min(room) // WHOLE)
+            F.struct("best.votes", "best.draw") > F.struct(F.col("votes"), draw))
         step = F.pmod(F.when(whole, F.xxhash64("link")).otherwise(F.xxhash64("id")), F.lit(BINS))
         proposed = stored(moves.select(
             "id", "link", "links", "shard", step.cast("int").alias("step"),
             F.when(moving, F.col("best.shard")).alias("target")), "moves")
-        demand = {(row["target"], row["step"]): row["count"] for row in proposed.where(
-            "target IS NOT NULL").groupBy("target", "step").count().collect()}
-        last = []  # the steps that fit, for each shard
-        for shard in range(shards):
-            fits, left = 0, free[shard]
-            while fits < BINS and (left := left - demand.get((shard, fits), 0)) >= 0:
-                fits += 1
-            last.append(fits)
-        accepted = F.col("target").isNotNull() & (F.col("step") < chosen(last, F.col("target")))
+        asked = proposed.where("target IS NOT NULL").groupBy(
+            "shard", "target", "step").count().toArrow()  # shards x shards x BINS at most
+        demand = np.zeros((shards, shards, BINS), np.int64)
+        demand[tuple(asked[c].to_numpy() for c in ("shard", "target", "step"))] = asked[
+            "count"].to_numpy()
+        fits = fitting_steps(demand, free).ravel().tolist()
+        accepted = F.col("target").isNotNull() & (
+            F.col("step") < chosen(fits, F.col("shard") * shards + F.col("target")))
         linked = proposed.select("id", "link", "links", F.when(
             accepted, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        if sum(demand.values()) <= SETTLED * sum(held.values()):
+        if demand.sum() <= SETTLED * sum(held.values()):
             break
     return linked
 

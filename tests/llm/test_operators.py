@@ -203,6 +203,13 @@ def test_shards_are_even_and_keep_groups_together(spark):
         spark.range(0).select("id", F.lit(1).alias("link"))).count() == 0
 
 
+def test_pairs_stay_together_without_any_single_row(spark):
+    pairs = spark.range(32_000).select("id", (F.col("id") % 16_000).alias("link"))
+    got = sharding.balanced_shards(pairs).toPandas()
+    assert (got.groupby("shard").id.count() == 2000).all()
+    assert (got.groupby("link").shard.nunique() == 1).mean() > 0.97
+
+
 def test_pair_model_shares_sum_to_one_and_beat_single_words(spark, docs, tmp_path):
     model = language_model.fit_pairs(docs.select("text"), f"file://{tmp_path}/pairs")
     vocabulary = sorted({w for r in docs.collect() for w in words_of(r["text"])})
