@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import health, incidents
+from strata.plans import builds, health, incidents
 from strata.plans.build import publish_report
 from strata.sources.feeds import read_declared
 
@@ -98,3 +98,9 @@ def model_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model runs that wrote far more or fewer rows than the model's runs of the last 14 days."""
     (results,) = _history(spark, source_dir, "run_results")
     return incidents.model_volume_anomalies(results)
+
+
+def build_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every recorded build with its times, failures and explained check failures."""
+    return builds.build_history(*_history(
+        spark, source_dir, "run_results", "run_invocations", "run_tests"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.text import clean_text_columns
-from strata.plans.build import publish
+from strata.plans import soundness
+from strata.plans.build import Warehouse, publish
+from strata.plans.layers import Layers
 from strata.sources.feeds import read_declared
+from strata.sources.sinks import publish_view
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,3 +58,20 @@ def clean_text_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer feed with its name and segment columns cleaned, all else unchanged."""
     raw = read_declared(spark, source_dir, "raw_customer")
     return clean_text_columns(raw, ["c_name", "c_mktsegment"])
+
+
+def silver_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the silver tables into sound and quarantined rows; rows by table and reason.
+
+    The rows are readable as ``silver_sound.<table>`` and, with their ``reason``, as
+    ``silver_quarantine.<table>``.
+    """
+    location = f"{Warehouse.default(spark).root}/soundness/{uuid.uuid4().hex}"
+    written = soundness.split_layer(Layers(spark, source_dir).__getitem__, location)
+    for name, rows in written.items():
+        columns = ", ".join(rows.columns[:-1])
+        source = f"FROM parquet.`{location}/{name}` WHERE reason"
+        publish_view(spark, f"silver_sound.{name}", f"SELECT {columns} {source} = 'kept'")
+        publish_view(
+            spark, f"silver_quarantine.{name}", f"SELECT {columns}, reason {source} != 'kept'")
+    return soundness.reason_counts(written)

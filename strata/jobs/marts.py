@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans import marts
 from strata.plans.build import publish
 from strata.plans.layers import Layers
+from strata.plans.reconciliation import money_ledger
+from strata.sources.feeds import read_declared
 
 AS_OF = marts.DEFAULT_AS_OF
 
@@ -70,3 +73,16 @@ def customer_value_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = publish(spark, source_dir, "gold_customer_value_behaviour", AS_OF)
     return mart.orderBy(mart["customer_key"].asc_nulls_last())
 
+
+def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the money totals of the order summary and product performance follow from their feeds."""
+    silver = _silver(spark, source_dir)
+    orders, customers, lines, parts = (read_declared(spark, source_dir, name) for name in (
+        "raw_orders", "raw_customer", "raw_lineitem", "raw_part"))
+    summary = marts.customer_order_summary(silver["silver_customers"], silver["silver_orders"])
+    products = marts.product_performance(silver["silver_parts"], silver["silver_lineitems"])
+    return money_ledger(
+        "gold_customer_order_summary", orders, F.col("o_totalprice"), "o_custkey", customers,
+        "c_custkey", summary.agg(F.sum("total_order_value"))).union(money_ledger(
+            "gold_product_performance", lines, F.col("l_extendedprice") * (1 - F.col("l_discount")),
+            "l_partkey", parts, "p_partkey", products.agg(F.sum("net_revenue"))))
