@@ -1,16 +1,11 @@
-"""Equal-count buckets (``ntile``) over a whole table, exact and approximate.
+"""Equal-count buckets (``ntile``) over a whole table or a few groups of it, exact and approximate.
 
-Spark's ``ntile(n).over(Window.orderBy(...))`` has no partition key, so it moves every row into
-one task and sorts it there. ``exact_tiles`` gives the same buckets with the work spread:
-
-1. Materialize the input with a unique row id, so repeated rows have a stable total order.
-2. Sort globally on (order columns, row id). The range shuffle samples a unique key, so even
-   heavily tied values (or one row copied a million times) spread over all partitions.
-3. Tag every row with its partition and its index inside the sorted partition, materialize,
-   and count rows per partition: one small row per partition reaches the driver.
-4. Global position = rows in earlier partitions + index + 1, joined from that small table.
-5. Bucket from the position: with ``q, m = divmod(N, n)`` the first ``m`` buckets hold
-   ``q + 1`` rows and the rest ``q`` (the ``ntile`` rule).
+Spark's ``ntile(n).over(Window.orderBy(...))`` has no partition key, so it moves every row into one
+task and sorts it there. ``exact_tiles`` gives the same buckets without sorting the table. Only the
+rows at the ends of the buckets matter: each is found by its metric first, then by its key, then by
+what tells rows of one key apart. Approximate percentiles bracket the value, exact counts of what
+lies below and inside the bracket fix it. Every row then finds its bucket by comparing itself with
+those few rows.
 
 ``approx_tiles`` instead takes split points from ``percentile_approx`` in one aggregation and
 buckets each row by comparison, for inputs where a few rows near a boundary may move by one.
@@ -20,125 +15,183 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.session import checkpoint_root
 
 ROW_ID = "_strata_row_id"
-_POS_ID = "_strata_sorted_id"
-_PART = "_strata_part"
-_OFFSET = "_strata_offset"
-_LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the in-partition index here
+ACCURACY = 10_000  # a bracket holds a few of so many parts of the rows
 
 
 @dataclass(frozen=True)
 class TileSpec:
-    """One bucket column: its name, the sort that ranks rows, and whether to flip it.
+    """One bucket column: its name, the metric that ranks rows, and whether to flip it.
 
-    ``order`` lists sort expressions such as ``F.col("x").asc_nulls_last()``; the row id is
-    always appended as the last tie-break. With ``flip`` the bucket is ``n + 1 - tile``.
+    Rows are ranked in ascending order, nulls last. With ``flip`` the bucket is ``n + 1 - tile``.
     """
 
     name: str
-    order: Sequence[Column]
+    metric: str
     flip: bool = False
 
 
-def tile_from_position(position: Column, total: int, n: int) -> Column:
-    """The ``ntile(n)`` bucket of a 1-based position among ``total`` rows."""
+def tile_ends(total: int, n: int) -> list[int]:
+    """The last position of each bucket but the last, by the ``ntile`` rule."""
     q, m = divmod(total, n)
-    cut = m * (q + 1)
-    first = F.floor((position - 1) / F.lit(q + 1)).cast("int") + 1
-    if q == 0:
-        return first
-    rest = F.lit(m) + F.floor((position - F.lit(cut) - 1) / F.lit(q)).cast("int") + 1
-    return F.when(position <= F.lit(cut), first).otherwise(rest).cast("int")
+    return [k * q + min(k, m) for k in range(1, n)]
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
     """Add a unique row id and materialize, so the id survives recomputation and lost tasks."""
+    checkpoint_root(df.sparkSession)
     return df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def _positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``_strata_position`` (1-based global rank under ``order`` + row id)."""
-    spark = df.sparkSession
-    ranked = (
-        df.orderBy(*order, F.col(ROW_ID).asc())
-        .withColumn(_POS_ID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    tagged = ranked.withColumn(_PART, F.shiftright(F.col(_POS_ID), 33))
-    counts = tagged.groupBy(_PART).count().collect()  # one row per sorted partition
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets.append((int(row[_PART]), running))
-        running += int(row["count"])
-    schema = T.StructType([T.StructField(_PART, T.LongType()), T.StructField(_OFFSET, T.LongType())])
-    offset_df = spark.createDataFrame(offsets, schema)
-    # The offset table has one row per partition of the sort: a proven, small size.
-    return (
-        tagged.join(F.broadcast(offset_df), _PART)
-        .withColumn(
-            "_strata_position",
-            F.col(_OFFSET) + F.col(_POS_ID).bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1),
-        )
-        .drop(_PART, _OFFSET, _POS_ID)
-    )
-
-
-def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
-                id_col: str | None = None) -> DataFrame:
-    """Add one exact ``ntile(n)`` column per spec.
-
-    The rows are sorted in parallel as described in the module docstring, so no task ever holds
-    more than its range of the sort.
+@dataclass
+class End:
+    """The last row of a bucket, as far as it is known.
 
-    Rows that tie on every order column are ordered by a row id, so they are interchangeable
-    but always get distinct positions. ``id_col`` names an existing unique, stable id (as made
-    by ``with_row_id``), which is kept; otherwise one is made and dropped.
+    ``among`` is the condition of the rows that it is still one of, ``rows`` their number and
+    ``rank`` its place among them. ``found`` holds the values known so far, None for null.
     """
-    checkpoint_root(df.sparkSession)
-    if id_col is None:
-        base = with_row_id(df)
-    else:
-        base = df.withColumnRenamed(id_col, ROW_ID) if id_col != ROW_ID else df
-    total = base.count()
-    out = base
-    for spec in specs:
-        if total == 0:
-            out = out.withColumn(spec.name, F.lit(None).cast("int"))
-            continue
-        positioned = _positions(out, spec.order)
-        tile = tile_from_position(F.col("_strata_position"), total, n)
-        if spec.flip:
-            tile = (F.lit(n + 1) - tile).cast("int")
-        out = positioned.withColumn(spec.name, tile).drop("_strata_position")
-    if id_col is None:
-        return out.drop(ROW_ID)
-    return out.withColumnRenamed(ROW_ID, id_col) if id_col != ROW_ID else out
-
 
-def window_tiles(df: DataFrame, specs: Sequence[TileSpec], n: int = 5,
-                 id_col: str | None = None) -> DataFrame:
-    """Spark's built-in ``ntile`` over an unpartitioned window: one task, for bounded inputs.
+    among: Column
+    rows: int
+    rank: int
+    found: list[Column | None]
+
+
+def _equal(name: str, value: Column | None) -> Column:
+    return F.col(name).isNull() if value is None else F.coalesce(F.col(name) == value, F.lit(False))
+
+
+def _brackets(rows: DataFrame, ends: list[tuple[End, str]]) -> list[list]:
+    """For each end and column, two values that its value most likely lies between."""
+    asked: dict[tuple[int, str], list[End]] = {}
+    for end, column in ends:  # ends among the same rows share one summary of them
+        asked.setdefault((id(end.among), column), []).append(end)
+    margin, sketches = 2 / ACCURACY, []
+    for (_, column), same in asked.items():
+        shares = [min(max(end.rank / end.rows + side, 0.0), 1.0)
+                  for end in same for side in (-margin, margin)]
+        sketches.append(F.percentile_approx(F.when(same[0].among, F.col(column)), shares, ACCURACY))
+    found = {}
+    for same, values in zip(asked.values(), rows.agg(*sketches).first()):
+        for k, end in enumerate(same):
+            found[id(end)] = values[2 * k:2 * k + 2]
+    return [found[id(end)] for end, _ in ends]
+
+
+def _at_ends(rows: DataFrame, ends: list[Column], *columns: Column) -> DataFrame:
+    """The rows that each end may be one of, with the end's number; ``ends`` give it or null."""
+    return rows.select(F.explode(F.array_compact(F.array(*ends))).alias("end"), *columns)
+
+
+def _narrow(rows: DataFrame, ends: list[tuple[End, str]]) -> None:
+    """Find the value of each end in its column, and keep only the rows that share it."""
+    schema = rows.schema
+    counted = rows.agg(*(F.count(F.when(end.among, F.col(column))) for end, column in ends)).first()
+    open_ = []
+    for (end, column), filled in zip(ends, counted):
+        if end.rank > filled:
+            end.among, end.rows = end.among & F.col(column).isNull(), end.rows - filled
+            end.rank -= filled
+            end.found.append(None)
+        else:
+            end.rows = filled
+            open_.append((end, column))
+    bounds = _brackets(rows, open_) if open_ else []
+    while open_:
+        typed = [[F.lit(x).cast(schema[column].dataType) for x in pair]
+                 for (_, column), pair in zip(open_, bounds)]
+        below = rows.agg(*(
+            F.lit(0) if pair[0] is None else F.count_if(end.among & (F.col(column) < low))
+            for (end, column), pair, (low, _) in zip(open_, bounds, typed))).first()
+        inside: dict[str, list[Column]] = {}
+        for k, ((end, column), pair, (low, high)) in enumerate(zip(open_, bounds, typed)):
+            near = F.col(column).isNotNull() if pair[0] is None else F.col(column).between(low, high)
+            inside.setdefault(column, []).append(F.when(end.among & near, F.lit(k)))
+        wanted = F.element_at(F.array(*(F.lit(end.rank - less) for (end, _), less in zip(
+            open_, below))), F.col("end") + 1)
+        upto = F.sum("n").over(Window.partitionBy("end").orderBy("value"))
+        places = [_at_ends(rows, here, F.col(column).alias("value")).groupBy("end", "value").agg(
+            F.count(F.lit(1)).alias("n")).withColumn("upto", upto).where(
+            (F.col("upto") >= wanted) & (F.col("upto") - F.col("n") < wanted)).select(
+            "end", F.col("value").cast("string"), "n", "upto") for column, here in inside.items()]
+        hits = {row["end"]: row for row in reduce(DataFrame.union, places).collect()}
+        for k, row in hits.items():
+            end, column = open_[k]
+            value = F.lit(row["value"]).cast(schema[column].dataType)
+            end.among, end.found = end.among & _equal(column, value), [*end.found, value]
+            end.rank -= below[k] + row["upto"] - row["n"]
+            end.rows = row["n"]
+        # Percentiles go through floating point. Where one missed, the search is not bracketed.
+        open_ = [end for k, end in enumerate(open_) if k not in hits]
+        bounds = [[None, None]] * len(open_)
+
+
+def _last_rows(rows: DataFrame, ends: list[End], ties: Sequence[str]) -> None:
+    """Find each end among the rows of one metric and key, by the columns ``ties``."""
+    order = Window.partitionBy("end").orderBy(*(F.col(name).asc_nulls_last() for name in ties))
+    wanted = F.element_at(F.array(*(F.lit(end.rank) for end in ends)), F.col("end") + 1)
+    here = [F.when(end.among, F.lit(k)) for k, end in enumerate(ends)]
+    for row in _at_ends(rows, here, *map(F.col, ties)).withColumn(
+            "place", F.row_number().over(order)).where(F.col("place") == wanted).collect():
+        ends[row["end"]].found += [
+            None if row[name] is None else F.lit(row[name]).cast(rows.schema[name].dataType)
+            for name in ties]
+
+
+def _after(names: Sequence[str], values: Sequence[Column | None]) -> Column:
+    """Whether a row comes after the one with these values, nulls last."""
+    later, same = F.lit(False), F.lit(True)
+    for name, value in zip(names, values, strict=True):
+        if value is not None:
+            later = later | (same & (F.col(name).isNull() | F.coalesce(
+                F.col(name) > value, F.lit(False))))
+        same = same & _equal(name, value)
+    return later
+
+
+def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], key: str, n: int = 5,
+                ties: Sequence[str] = (), group: str | None = None) -> DataFrame:
+    """Add one exact ``ntile(n)`` column per spec.
 
-    Gives the same buckets as the distributed path of ``exact_tiles`` (which tests check).
+    Rows are ranked by a spec's metric, then by ``key``, a number, then by ``ties``. These must tell
+    all rows apart. ``group`` names a column whose values are bucketed apart from one another; there
+    may be a few dozen of them, as each adds its bucket ends to the plan. ``df`` is read several
+    times, so it should be stored.
     """
-    from pyspark.sql.window import Window
-
-    tie = id_col or ROW_ID
-    out = df if id_col else df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    one = F.lit(None).cast("int").alias("of") if group is None else F.col(group).alias("of")
+    totals = df.groupBy(one).agg(F.count(F.lit(1)).alias("rows")).collect()
+    ends: dict[tuple, list[End]] = {}
+    for row in totals:
+        for spec in specs:
+            among = F.lit(True) if group is None else F.col(group).eqNullSafe(F.lit(row["of"]))
+            ends[row["of"], spec.name] = [
+                End(among, row["rows"], rank, []) for rank in tile_ends(row["rows"], n)]
+    metric = {spec.name: spec.metric for spec in specs}
+    every = [(end, metric[name]) for (_, name), some in ends.items() for end in some]
+    if every:
+        _narrow(df, every)
+        _narrow(df, [(end, key) for end, _ in every])
+        if ties:
+            _last_rows(df, [end for end, _ in every], ties)
+    tiles = {}
     for spec in specs:
-        w = Window.orderBy(*spec.order, F.col(tie).asc())
-        tile = F.ntile(n).over(w)
-        if spec.flip:
-            tile = F.lit(n + 1) - tile
-        out = out.withColumn(spec.name, tile.cast("int"))
-    return out if id_col else out.drop(ROW_ID)
+        tile = F.lit(None).cast("int")
+        for row in totals:
+            some = ends[row["of"], spec.name]
+            at = sum((F.when(_after([spec.metric, key, *ties], end.found), 1).otherwise(0)
+                      for end in some), F.lit(1))
+            at = F.lit(n + 1) - at if spec.flip else at
+            mine = F.lit(True) if group is None else F.col(group).eqNullSafe(F.lit(row["of"]))
+            tile = F.when(mine, at).otherwise(tile)
+        tiles[spec.name] = tile.cast("int")
+    return df.withColumns(tiles)
 
 
 @dataclass(frozen=True)
@@ -168,8 +221,7 @@ def approx_tiles(df: DataFrame, specs: Sequence[ApproxTileSpec], n: int = 5,
     total = int(stats["_n"])
     if total == 0:
         return df.withColumns({s.name: F.lit(None).cast("int") for s in specs})
-    q, m = divmod(total, n)
-    bounds = [k * (q + 1) if k <= m else m * (q + 1) + (k - m) * q for k in range(1, n)]
+    bounds = tile_ends(total, n)
     splits: dict[str, list] = {}
     quantile_aggs = []
     fractions: dict[str, list[float]] = {}
@@ -194,7 +246,7 @@ def approx_tiles(df: DataFrame, specs: Sequence[ApproxTileSpec], n: int = 5,
         tile = F.lit(1)
         for point in points:
             tile = tile + F.when(value > F.lit(point), 1).otherwise(0)
-        null_tile = tile_from_position(F.lit(non_null + 1), total, n) if non_null < total else F.lit(n)
+        null_tile = F.lit(1 + sum(end <= non_null for end in bounds))
         tile = F.when(value.isNull(), null_tile).otherwise(tile).cast("int")
         if spec.flip:
             tile = (F.lit(n + 1) - tile).cast("int")

@@ -114,18 +114,72 @@ def test_segments_over_all_score_triples(spark):
                       "at_risk_high_value": 8, "hibernating_low_value": 8, "core_customers": 69}
 
 
-def test_value_behaviour_small_and_large_paths_agree(spark, world):
-    customers, orders, lines, parts = world
-    small = marts.customer_value_behaviour(customers, orders, lines, parts, d(1999, 1, 1))
-    profile = marts.with_row_id(marts.profile_from_silver(customers, orders, lines, parts,
-                                                          d(1999, 1, 1)))
-    scores = marts.rfm_scores(profile, id_col=marts.ROW_ID)  # the parallel path
-    big = {r["customer_key"]: (r["r_score"], r["f_score"], r["m_score"]) for r in scores.collect()}
-    got = {r["customer_key"]: (r["r_score"], r["f_score"], r["m_score"]) for r in small.collect()}
-    assert got == big
-    assert small.columns == marts.VALUE_BEHAVIOUR_COLUMNS
-    keys = [r["customer_key"] for r in small.collect()]
-    assert keys == sorted(keys)
+def test_versions_of_one_customer_are_scored_by_balance(spark, world):
+    _, orders, lines, parts = world
+    # Made up: one key sent five times with other balances, the last without one.
+    customers = spark.createDataFrame(
+        [(2, "C", 1, None, b and D(b), "AUTO") for b in ("3.00", None, "1.00", "4.00", "-2.00")],
+        CUSTOMERS)
+    found = marts.customer_value_behaviour(customers, orders, lines, parts, d(1999, 1, 1))
+    assert found.columns == marts.VALUE_BEHAVIOUR_COLUMNS
+    assert sorted(map(tuple, found.select("f_score", "m_score", "r_score", "account_balance").collect(
+        ))) == [(1, 1, 5, D("-2.00")), (2, 2, 4, D("1.00")), (3, 3, 3, D("3.00")),
+                (4, 4, 2, D("4.00")), (5, 5, 1, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_value_behaviour_scores_equal_a_sorted_list(spark, request, folder):
+    from strata.jobs import marts as mart_jobs
+
+    found = mart_jobs.customer_value_behaviour(spark, request.getfixturevalue(folder)).collect()
+    assert [r["customer_key"] for r in found] == sorted(r["customer_key"] for r in found)
+    order = ("customer_key", "account_balance", "market_segment", "customer_name", "nation_key")
+    q, m = divmod(len(found), 5)
+    tiles = [k + 1 for k in range(5) for _ in range(q + (k < m))]
+    for metric, score in (("total_orders", "f_score"), ("total_order_value", "m_score"),
+                          ("days_since_last_order", "r_score")):
+        ranked = sorted(found, key=lambda r: [
+            x for name in (metric, *order) for x in (r[name] is None, r[name] or 0)] + [
+            r[score] if score != "r_score" else -r[score]])
+        assert [r[score] if score != "r_score" else 6 - r[score] for r in ranked] == tiles
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_marts_equal_sums_over_paired_rows(spark, request, folder):
+    from strata.jobs import marts as mart_jobs
+    from strata.plans.layers import Layers
+
+    source = request.getfixturevalue(folder)
+    silver = Layers(spark, source)
+    orders, lines, bought = {}, {}, {}
+    for o in silver["silver_orders"].collect():
+        orders.setdefault(o["customer_key"], []).append(o)
+    for c in silver["silver_customers"].where("customer_key IS NOT NULL").collect():
+        group = bought.setdefault((c["customer_key"], c["customer_name"], c["market_segment"]), [])
+        group += orders.get(c["customer_key"], [])
+    prices = {key: [o["total_price"] for o in some if o["total_price"] is not None]
+              for key, some in bought.items()}
+    dates = {key: [o["order_date"] for o in some if o["order_date"]] for key, some in bought.items()}
+    assert sorted(map(repr, map(tuple, mart_jobs.customer_order_summary(spark, source).collect()))) == (
+        sorted(repr((*key, len({o["order_key"] for o in some}), sum(prices[key]) if prices[key] else None,
+                     min(dates[key], default=None), max(dates[key], default=None)))
+               for key, some in bought.items() if some))
+
+    for row in silver["silver_lineitems"].where("part_key IS NOT NULL").collect():
+        lines.setdefault(row["part_key"], []).append(row)
+    sold = {}
+    for p in silver["silver_parts"].collect():
+        if p["part_key"] in lines:
+            sold.setdefault((p["part_key"], p["part_name"], p["brand"]), []).extend(
+                lines[p["part_key"]])
+    expected = {}
+    for key, some in sold.items():
+        quantities = [x["quantity"] for x in some if x["quantity"] is not None]
+        nets = [x["extended_price"] * (1 - x["discount"]) for x in some
+                if x["extended_price"] is not None and x["discount"] is not None]
+        expected[key] = (sum(quantities) if quantities else None, sum(nets) if nets else None)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in mart_jobs.product_performance(
+        spark, source).collect()} == expected
 
 
 @pytest.mark.parametrize("folder", ["sf001", "sf01"])
