@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.session import checkpoint_root
 
@@ -54,78 +55,82 @@ def with_row_id(df: DataFrame) -> DataFrame:
 class End:
     """The last row of a bucket, as far as it is known.
 
-    ``among`` is the condition of the rows that it is still one of, ``rows`` their number and
-    ``rank`` its place among them. ``found`` holds the values known so far, None for null.
+    ``among`` is the SQL condition of the rows that it is still one of, ``rows`` their number and
+    ``rank`` its place among them. ``found`` holds the values known so far as SQL, NULL included.
     """
 
-    among: Column
+    among: str
     rows: int
     rank: int
-    found: list[Column | None]
+    found: list[str]
 
 
-def _equal(name: str, value: Column | None) -> Column:
-    return F.col(name).isNull() if value is None else F.coalesce(F.col(name) == value, F.lit(False))
+def _literal(value: object, kind: T.DataType) -> str:
+    if value is None:
+        return "NULL"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"CAST('{text}' AS {kind.simpleString()})"
 
 
 def _brackets(rows: DataFrame, ends: list[tuple[End, str]]) -> list[list]:
     """For each end and column, two values that its value most likely lies between."""
-    asked: dict[tuple[int, str], list[End]] = {}
+    asked: dict[tuple[str, str], list[End]] = {}
     for end, column in ends:  # ends among the same rows share one summary of them
-        asked.setdefault((id(end.among), column), []).append(end)
+        asked.setdefault((end.among, column), []).append(end)
     margin, sketches = 2 / ACCURACY, []
-    for (_, column), same in asked.items():
-        shares = [min(max(end.rank / end.rows + side, 0.0), 1.0)
-                  for end in same for side in (-margin, margin)]
-        sketches.append(F.percentile_approx(F.when(same[0].among, F.col(column)), shares, ACCURACY))
+    for (among, column), same in asked.items():
+        shares = ", ".join(f"{min(max(end.rank / end.rows + side, 0), 1):.12f}D"
+                           for end in same for side in (-margin, margin))
+        sketches.append(
+            f"percentile_approx(IF({among}, `{column}`, NULL), array({shares}), {ACCURACY})")
     found = {}
-    for same, values in zip(asked.values(), rows.agg(*sketches).first()):
+    for same, values in zip(asked.values(), rows.selectExpr(*sketches).first()):
         for k, end in enumerate(same):
             found[id(end)] = values[2 * k:2 * k + 2]
     return [found[id(end)] for end, _ in ends]
 
 
-def _at_ends(rows: DataFrame, ends: list[Column], *columns: Column) -> DataFrame:
-    """The rows that each end may be one of, with the end's number; ``ends`` give it or null."""
-    return rows.select(F.explode(F.array_compact(F.array(*ends))).alias("end"), *columns)
+def _at_ends(rows: DataFrame, ends: list[tuple[int, str]], *columns: str) -> DataFrame:
+    """The rows that each end may be one of, with the end's number, by (number, condition)."""
+    numbers = ", ".join(f"IF({among}, {k}, NULL)" for k, among in ends)
+    return rows.selectExpr(f"explode(array_compact(array({numbers}))) AS end", *columns)
 
 
 def _narrow(rows: DataFrame, ends: list[tuple[End, str]]) -> None:
     """Find the value of each end in its column, and keep only the rows that share it."""
     schema = rows.schema
-    counted = rows.agg(*(F.count(F.when(end.among, F.col(column))) for end, column in ends)).first()
+    counted = rows.selectExpr(*(
+        f"count_if({end.among} AND `{column}` IS NOT NULL)" for end, column in ends)).first()
     open_ = []
     for (end, column), filled in zip(ends, counted):
         if end.rank > filled:
-            end.among, end.rows = end.among & F.col(column).isNull(), end.rows - filled
+            end.among, end.rows = f"{end.among} AND `{column}` IS NULL", end.rows - filled
             end.rank -= filled
-            end.found.append(None)
+            end.found.append("NULL")
         else:
             end.rows = filled
             open_.append((end, column))
     bounds = _brackets(rows, open_) if open_ else []
     while open_:
-        typed = [[F.lit(x).cast(schema[column].dataType) for x in pair]
-                 for (_, column), pair in zip(open_, bounds)]
-        below = rows.agg(*(
-            F.lit(0) if pair[0] is None else F.count_if(end.among & (F.col(column) < low))
-            for (end, column), pair, (low, _) in zip(open_, bounds, typed))).first()
-        inside: dict[str, list[Column]] = {}
-        for k, ((end, column), pair, (low, high)) in enumerate(zip(open_, bounds, typed)):
-            near = F.col(column).isNotNull() if pair[0] is None else F.col(column).between(low, high)
-            inside.setdefault(column, []).append(F.when(end.among & near, F.lit(k)))
-        wanted = F.element_at(F.array(*(F.lit(end.rank - less) for (end, _), less in zip(
-            open_, below))), F.col("end") + 1)
-        upto = F.sum("n").over(Window.partitionBy("end").orderBy("value"))
-        places = [_at_ends(rows, here, F.col(column).alias("value")).groupBy("end", "value").agg(
-            F.count(F.lit(1)).alias("n")).withColumn("upto", upto).where(
-            (F.col("upto") >= wanted) & (F.col("upto") - F.col("n") < wanted)).select(
-            "end", F.col("value").cast("string"), "n", "upto") for column, here in inside.items()]
+        below_of, inside = [], {}
+        for k, ((end, column), pair) in enumerate(zip(open_, bounds)):
+            low, high = (_literal(value, schema[column].dataType) for value in pair)
+            near = f"`{column}` IS NOT NULL" if low == "NULL" else f"`{column}` BETWEEN {low} AND {high}"
+            below_of.append(f"count_if({end.among} AND `{column}` < {low})")
+            inside.setdefault(column, []).append((k, f"{end.among} AND {near}"))
+        below = rows.selectExpr(*below_of).first()
+        wanted = ", ".join(f"{end.rank - less}L" for (end, _), less in zip(open_, below))
+        places = [_at_ends(rows, here, f"`{column}` AS value").groupBy("end", "value").agg(
+            F.count(F.lit(1)).alias("n")).selectExpr(
+            "*", "sum(n) OVER (PARTITION BY end ORDER BY value) AS upto",
+            f"element_at(array({wanted}), end + 1) AS wanted").where(
+            "upto >= wanted AND upto - n < wanted").selectExpr(
+            "end", "CAST(value AS string)", "n", "upto") for column, here in inside.items()]
         hits = {row["end"]: row for row in reduce(DataFrame.union, places).collect()}
         for k, row in hits.items():
             end, column = open_[k]
-            value = F.lit(row["value"]).cast(schema[column].dataType)
-            end.among, end.found = end.among & _equal(column, value), [*end.found, value]
+            end.found.append(_literal(row["value"], schema[column].dataType))
+            end.among = f"{end.among} AND `{column}` <=> {end.found[-1]}"
             end.rank -= below[k] + row["upto"] - row["n"]
             end.rows = row["n"]
         # Percentiles go through floating point. Where one missed, the search is not bracketed.
@@ -135,25 +140,23 @@ def _narrow(rows: DataFrame, ends: list[tuple[End, str]]) -> None:
 
 def _last_rows(rows: DataFrame, ends: list[End], ties: Sequence[str]) -> None:
     """Find each end among the rows of one metric and key, by the columns ``ties``."""
-    order = Window.partitionBy("end").orderBy(*(F.col(name).asc_nulls_last() for name in ties))
-    wanted = F.element_at(F.array(*(F.lit(end.rank) for end in ends)), F.col("end") + 1)
-    here = [F.when(end.among, F.lit(k)) for k, end in enumerate(ends)]
-    for row in _at_ends(rows, here, *map(F.col, ties)).withColumn(
-            "place", F.row_number().over(order)).where(F.col("place") == wanted).collect():
-        ends[row["end"]].found += [
-            None if row[name] is None else F.lit(row[name]).cast(rows.schema[name].dataType)
-            for name in ties]
-
-
-def _after(names: Sequence[str], values: Sequence[Column | None]) -> Column:
-    """Whether a row comes after the one with these values, nulls last."""
-    later, same = F.lit(False), F.lit(True)
+    order = ", ".join(f"`{name}` ASC NULLS LAST" for name in ties)
+    wanted = ", ".join(str(end.rank) for end in ends)
+    found = _at_ends(rows, [(k, end.among) for k, end in enumerate(ends)], *ties).selectExpr(
+        "*", f"row_number() OVER (PARTITION BY end ORDER BY {order}) AS place").where(
+        f"place = element_at(array({wanted}), end + 1)")
+    for row in found.collect():
+        ends[row["end"]].found += [_literal(row[name], rows.schema[name].dataType) for name in ties]
+
+
+def _after(names: Sequence[str], values: Sequence[str]) -> str:
+    """The condition that a row comes after the one with these values, nulls last."""
+    later, same = [], "true"
     for name, value in zip(names, values, strict=True):
-        if value is not None:
-            later = later | (same & (F.col(name).isNull() | F.coalesce(
-                F.col(name) > value, F.lit(False))))
-        same = same & _equal(name, value)
-    return later
+        if value != "NULL":
+            later.append(f"{same} AND coalesce(`{name}` > {value}, true)")
+        same = f"{same} AND `{name}` <=> {value}"
+    return " OR ".join(later) or "false"
 
 
 def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], key: str, n: int = 5,
@@ -165,14 +168,12 @@ def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], key: str, n: int = 5,
     may be a few dozen of them, as each adds its bucket ends to the plan. ``df`` is read several
     times, so it should be stored.
     """
-    one = F.lit(None).cast("int").alias("of") if group is None else F.col(group).alias("of")
-    totals = df.groupBy(one).agg(F.count(F.lit(1)).alias("rows")).collect()
-    ends: dict[tuple, list[End]] = {}
-    for row in totals:
-        for spec in specs:
-            among = F.lit(True) if group is None else F.col(group).eqNullSafe(F.lit(row["of"]))
-            ends[row["of"], spec.name] = [
-                End(among, row["rows"], rank, []) for rank in tile_ends(row["rows"], n)]
+    of = F.lit(None).cast("int") if group is None else F.col(group)
+    totals = df.groupBy(of.alias("of")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    groups = [("true" if group is None else f"`{group}` <=> {_literal(of, df.schema[group].dataType)}",
+               rows) for of, rows in totals]
+    ends = {(among, spec.name): [End(among, rows, rank, []) for rank in tile_ends(rows, n)]
+            for among, rows in groups for spec in specs}
     metric = {spec.name: spec.metric for spec in specs}
     every = [(end, metric[name]) for (_, name), some in ends.items() for end in some]
     if every:
@@ -182,15 +183,12 @@ def exact_tiles(df: DataFrame, specs: Sequence[TileSpec], key: str, n: int = 5,
             _last_rows(df, [end for end, _ in every], ties)
     tiles = {}
     for spec in specs:
-        tile = F.lit(None).cast("int")
-        for row in totals:
-            some = ends[row["of"], spec.name]
-            at = sum((F.when(_after([spec.metric, key, *ties], end.found), 1).otherwise(0)
-                      for end in some), F.lit(1))
-            at = F.lit(n + 1) - at if spec.flip else at
-            mine = F.lit(True) if group is None else F.col(group).eqNullSafe(F.lit(row["of"]))
-            tile = F.when(mine, at).otherwise(tile)
-        tiles[spec.name] = tile.cast("int")
+        cases = []
+        for among, _ in groups:
+            before = " + ".join(f"int({_after([spec.metric, key, *ties], end.found)})"
+                                for end in ends[among, spec.name])
+            cases.append(f"WHEN {among} THEN {f'{n} - ' if spec.flip else '1 + '}({before})")
+        tiles[spec.name] = F.expr(f"CASE {' '.join(cases)} END" if cases else "int(NULL)")
     return df.withColumns(tiles)
 
 
