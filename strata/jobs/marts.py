@@ -11,6 +11,7 @@ from strata.plans import marts
 from strata.plans.build import publish
 from strata.plans.layers import Layers
 from strata.plans.reconciliation import money_ledger
+from strata.plans.segments import segment_migration, year_end_segments
 from strata.sources.feeds import read_declared
 
 AS_OF = marts.DEFAULT_AS_OF
@@ -86,3 +87,10 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         "c_custkey", summary.agg(F.sum("total_order_value"))).union(money_ledger(
             "gold_product_performance", lines, F.col("l_extendedprice") * (1 - F.col("l_discount")),
             "l_partkey", parts, "p_partkey", products.agg(F.sum("net_revenue"))))
+
+
+def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How customers moved between segments at the year-ends of 1992 to 1998."""
+    silver = _silver(spark, source_dir)
+    return segment_migration(
+        year_end_segments(silver["silver_customers"], silver["silver_orders"], 1992, 1998))
