@@ -8,18 +8,27 @@ continues the history received in that folder, so run ids never collide with it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import build, incidents, marts, suite
-from strata.plans.models import MODELS, ModelSet, layer_models
+from strata.plans import build, incidents, marts, soundness, suite
+from strata.plans.builds import own_status, recorded_builds
+from strata.plans.layers import Layers
+from strata.plans.models import MODELS, ModelSet, build_gold, layer_models
 from strata.plans.profiling import FEED_KEYS, feed_profiles
+from strata.plans.release import release_marts
+from strata.session import RECOMMENDED_CONF
 from strata.sources.feeds import read_declared
 from strata.sources.schemas import FEED_COUNTS
 from strata.sources.sinks import append_rows
 
+logger = logging.getLogger(__name__)
+
 AS_OF = marts.DEFAULT_AS_OF
 CHECKS_AS_OF = dt.datetime(1999, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -111,3 +120,68 @@ def feed_volume_change(spark: SparkSession, source_dir: str) -> DataFrame:
          r["resent_keys"]) for r in rows], FEED_COUNTS),
         f"{build.Warehouse.default(spark).root}/history/feed_counts")
     return spark.createDataFrame(rows, compared.schema)
+
+
+def own_build_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and check everything, then report on the library's models from its own run history.
+
+    A build that fails is recorded like any other, and shows in the report.
+    """
+    warehouse = build.Warehouse.default(spark)
+    try:
+        build.run_build(spark, source_dir, as_of=AS_OF, check_as_of=CHECKS_AS_OF, warehouse=warehouse)
+    except Exception as failure:
+        logger.warning("The build failed: %s", failure)
+    history = build.RunHistory(spark, warehouse)
+    return own_status(history.results(), history.invocations(),
+                      read_declared(spark, source_dir, "check_specs"))
+
+
+def parallel_builds(spark: SparkSession, source_dir: str,
+                    targets: tuple[str, ...] = ("prod", "ci", "dev")) -> DataFrame:
+    """Build for several targets at the same time; returns the runs that the history then holds.
+
+    Each build has a session of its own, as custom checks name models by temporary views.
+    """
+    root = build.Warehouse.default(spark).root
+
+    def one(target: str) -> str:
+        session = spark.newSession()
+        for key, value in RECOMMENDED_CONF.items():
+            session.conf.set(key, value)
+        made, _ = build.run_build(
+            session, source_dir, as_of=AS_OF, check_as_of=CHECKS_AS_OF, history_feed_dir=source_dir,
+            warehouse=build.Warehouse(session, root, target))
+        return made.invocation_id
+
+    with ThreadPoolExecutor(len(targets)) as pool:
+        made = list(pool.map(one, targets))
+    history = build.RunHistory(spark, build.Warehouse(spark, root), source_dir)
+    return recorded_builds(history.results(), history.invocations(), made)
+
+
+def mart_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts from sound rows, check them, and release all three or none.
+
+    Each mart's rows and failed error-level checks, and whether it was released.
+    """
+    root = build.Warehouse.default(spark).root
+    location = f"{root}/sound_marts/{uuid.uuid4().hex}"
+    silver = Layers(spark, source_dir)
+    written = soundness.split_layer(silver.__getitem__, f"{location}/silver", AS_OF)
+    sound = {name: soundness.kept(rows) for name, rows in written.items()}
+    folders = {name: f"{location}/{name}" for name in layer_models("gold")}
+    for name, folder in folders.items():
+        build_gold(name, sound.__getitem__, AS_OF).write.parquet(folder)
+    made = {name: spark.read.parquet(folder) for name, folder in folders.items()}
+    spec_df = read_declared(spark, source_dir, "check_specs")
+    specs = [spec for spec in suite.load_specs(spec_df) if spec.model_name in made]
+    results = suite.run_suite(spark, lambda name: made[name] if name in made else silver[name],
+                              spec_df, CHECKS_AS_OF, specs).collect()
+    failed = Counter(row["model_name"] for row in results
+                     if row["severity"] != "warn" and row["failures"])
+    if not failed:
+        release_marts(spark, root, folders)
+    return spark.createDataFrame(
+        [(name, rows.count(), failed[name], not failed) for name, rows in made.items()],
+        "model_name string, row_count bigint, failed_checks bigint, released boolean")

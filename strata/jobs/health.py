@@ -43,7 +43,7 @@ def refresh_status(spark: SparkSession, source_dir: str) -> DataFrame:
     models, results, invocations = _history(
         spark, source_dir, "run_models", "run_results", "run_invocations")
     return publish_report(
-        spark, "refresh_status", health.refresh_status(models, results, invocations))
+        spark, "gold_data_health.refresh_status", health.refresh_status(models, results, invocations))
 
 
 def latest_model_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def latest_model_status(spark: SparkSession, source_dir: str) -> DataFrame:
     models, results, invocations = _history(
         spark, source_dir, "run_models", "run_results", "run_invocations")
     return publish_report(
-        spark, "latest_model_status", health.latest_model_status(models, results, invocations))
+        spark, "gold_control.latest_model_status", health.latest_model_status(models, results, invocations))
 
 
 def latest_test_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def latest_test_status(spark: SparkSession, source_dir: str) -> DataFrame:
     tests, models, results, invocations = _history(
         spark, source_dir, "run_tests", "run_models", "run_results", "run_invocations")
     return publish_report(
-        spark, "latest_test_status",
+        spark, "gold_control.latest_test_status",
         health.latest_test_status(tests, models, results, invocations))
 
 

@@ -24,24 +24,31 @@ from pyspark.sql import types as T
 
 from strata.functions import numeric, text
 from strata.operators import quantiles
-from strata.plans import layers, marts, suite
+from strata.plans import layers, marts, models, suite
 from strata.plans.layers import BRONZE_FEEDS, BRONZE_SCHEMAS, Layers, silver_select_sql
 from strata.plans.models import LAYERS, MODELS, ModelInfo, build_gold, downstream
+from strata.plans.release import release_marts
 from strata.session import path_exists, warehouse_root
-from strata.sources import sinks
+from strata.sources import feeds, schemas, sinks
 from strata.sources.feeds import feed_path, read_declared
 from strata.sources.schemas import RUN_INVOCATIONS, RUN_RESULTS
 
 BUILD_COLUMNS = ["database_name", "schema_name", "model_name", "materialization", "row_count"]
+DEFAULT_TARGET = "prod"
 RECORD_COLUMNS = ["resource_type", "model_name", "check_id", "status", "failures"]
 
 
 @dataclass
 class Warehouse:
-    """Where a build publishes: the catalog plus a root folder for table data and history."""
+    """Where a build publishes: the catalog plus a root folder for table data and history.
+
+    Each ``target`` has objects of its own, in namespaces that start with its name. Those of the
+    default target have no such prefix. All targets share one run history.
+    """
 
     spark: SparkSession
     root: str
+    target: str = DEFAULT_TARGET
 
     @classmethod
     def default(cls, spark: SparkSession) -> Warehouse:
@@ -49,18 +56,28 @@ class Warehouse:
 
     @property
     def results_path(self) -> str:
-        return f"{self.root}/history/run_results"
+        return f"{self.root}/history/results_by_build"
 
     @property
     def invocations_path(self) -> str:
-        return f"{self.root}/history/run_invocations"
+        return f"{self.root}/history/invocations_by_build"
+
+    def namespace(self, info: ModelInfo) -> str:
+        return info.namespace if self.target == DEFAULT_TARGET else f"{self.target}_{info.namespace}"
+
+    def object_name(self, info: ModelInfo) -> str:
+        return f"{self.namespace(info)}.{info.name}"
 
     def table_path(self, info: ModelInfo, version: str) -> str:
-        return f"{self.root}/tables/{info.namespace}/{info.name}/v-{version}"
+        return f"{self.root}/tables/{self.namespace(info)}/{info.name}/v-{version}"
 
 
 class RunHistory:
-    """The run history the health reports read: the received feed plus runs appended here."""
+    """The run history the health reports read: the received feed plus runs appended here.
+
+    Each build appends to a folder of its own (``build=<invocation>``), so builds that end at the
+    same time don't meet.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, feed_dir: str | None = None):
         self.spark = spark
@@ -72,7 +89,7 @@ class RunHistory:
         if self.feed_dir is not None:
             parts.append(read_declared(self.spark, self.feed_dir, feed_name))
         if path_exists(self.spark, appended):
-            parts.append(self.spark.read.schema(schema).parquet(appended))
+            parts.append(self.spark.read.schema(schema).parquet(appended).select(*schema.names))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -86,20 +103,23 @@ class RunHistory:
     def invocations(self) -> DataFrame:
         return self._read("run_invocations", self.warehouse.invocations_path, RUN_INVOCATIONS)
 
-    def next_run_id(self) -> int:
-        top = self.results().agg(F.max("run_id")).first()[0]
-        return int(top or 0) + 1
+    def _append(self, rows: list[dict], schema: T.StructType, folder: str) -> None:
+        sinks.append_rows(self.spark.createDataFrame(
+            [tuple(row.get(name) for name in schema.names) for row in rows], schema),
+            f"{folder}/build={rows[0]['invocation_id']}")
 
     def append_results(self, rows: list[dict]) -> None:
+        """Append runs of one build."""
         if rows:
-            sinks.append_rows(self.spark.createDataFrame(
-                [tuple(r.get(f.name) for f in RUN_RESULTS.fields) for r in rows], RUN_RESULTS),
-                self.warehouse.results_path)
+            self._append(rows, RUN_RESULTS, self.warehouse.results_path)
 
     def append_invocation(self, row: dict) -> None:
-        sinks.append_rows(self.spark.createDataFrame(
-            [tuple(row.get(f.name) for f in RUN_INVOCATIONS.fields)], RUN_INVOCATIONS),
-            self.warehouse.invocations_path)
+        self._append([row], RUN_INVOCATIONS, self.warehouse.invocations_path)
+
+
+def new_run_id() -> int:
+    """A random id above all that are counted up; builds need no common counter."""
+    return (1 << 62) + (uuid.uuid4().int >> 66)
 
 
 def _now() -> dt.datetime:
@@ -132,7 +152,8 @@ class BuildResult:
 @cache
 def _definitions() -> str:
     """Fingerprint of the code that defines the models, so that changed marts are built anew."""
-    return sinks.fingerprint(*map(inspect.getsource, (marts, layers, numeric, text, quantiles)))
+    return sinks.fingerprint(*map(inspect.getsource, (
+        marts, layers, models, numeric, text, quantiles, feeds, schemas)))
 
 
 class Build:
@@ -150,13 +171,12 @@ class Build:
         self.history = RunHistory(spark, self.warehouse, history_feed_dir)
         self.on_model_published = on_model_published
         self.invocation_id = f"strata-{uuid.uuid4()}"
-        self._next_run_id: int | None = None
         self._layers: Layers | None = None
         self._built: set[str] = set()  # models published by this build
 
     # published objects --------------------------------------------------------------------
     def published(self, name: str) -> DataFrame:
-        return self.spark.table(MODELS[name].qualified_name)
+        return self.spark.table(self.warehouse.object_name(MODELS[name]))
 
     def input_frame(self, name: str) -> DataFrame:
         """An input model: published by this build, or else computed from its own feeds.
@@ -183,19 +203,12 @@ class Build:
         """Fingerprint of a model's definition and of the feed files it is built from."""
         return sinks.fingerprint(name, _definitions(), str(self.as_of), self._feed_fingerprint(name))
 
-    def _run_id(self) -> int:
-        if self._next_run_id is None:
-            self._next_run_id = self.history.next_run_id()
-        rid = self._next_run_id
-        self._next_run_id += 1
-        return rid
-
     def _run_row(self, resource_type: str, unique_id: str, name: str, status: str,
                  message: str, code: str, started: dt.datetime, rows: int | None = None,
                  failures: int | None = None) -> dict:
         done = _now()
         return {
-            "run_id": self._run_id(), "unique_id": unique_id, "name": name,
+            "run_id": new_run_id(), "unique_id": unique_id, "name": name,
             "invocation_id": self.invocation_id, "resource_type": resource_type,
             "status": status, "message": message, "compiled_code": code,
             "execute_started_at": started, "execute_completed_at": done, "generated_at": done,
@@ -203,27 +216,31 @@ class Build:
             "failures": failures,
         }
 
-    def publish_model(self, name: str) -> str:
-        """Publish one model; returns the code recorded for it (SQL text or table folder)."""
+    def view_texts(self, name: str) -> tuple[str, str]:
+        """The SQL of a view, reading its feed directly or through its published parent."""
         info = MODELS[name]
         if info.layer == "bronze":
             sql = bronze_view_sql(self.spark, self.source_dir, name)
-            sinks.publish_view(self.spark, info.qualified_name, sql)
-            return sql
-        if info.layer == "silver":
-            parent = MODELS[info.inputs[0]]
-            if parent.name in self._built:
-                source = parent.qualified_name
-            else:
-                source = f"({bronze_view_sql(self.spark, self.source_dir, parent.name)})"
-            sql = silver_select_sql(name, source)
-            sinks.publish_view(self.spark, info.qualified_name, sql)
+            return sql, sql
+        parent = MODELS[info.inputs[0]]
+        feed = bronze_view_sql(self.spark, self.source_dir, parent.name)
+        return (silver_select_sql(name, f"({feed})"),
+                silver_select_sql(name, self.warehouse.object_name(parent)))
+
+    def publish_model(self, name: str) -> str:
+        """Publish one model; returns the code recorded for it (SQL text or table folder)."""
+        info = MODELS[name]
+        target = self.warehouse.object_name(info)
+        if info.layer != "gold":
+            own_parent, published_parent = self.view_texts(name)
+            sql = published_parent if info.inputs[0] in self._built else own_parent
+            sinks.publish_view(self.spark, target, sql)
             return sql
         location = self.warehouse.table_path(info, self.model_version(name))
         finished = path_exists(self.spark, f"{location}/{sinks.SUCCESS_MARKER}")
         df = None if finished else build_gold(name, self.input_frame, self.as_of)
-        sinks.replace_table(self.spark, info.qualified_name, df, location)
-        return f"table {info.qualified_name} at {location}"
+        sinks.replace_table(self.spark, target, df, location)
+        return f"table {target} at {location}"
 
     def _publish_timed(self, name: str) -> tuple[dt.datetime, str, str, str]:
         """Publish one model; returns (started, code, status, message) and never raises."""
@@ -261,7 +278,7 @@ class Build:
         if not tables:
             return
         for name in tables:  # shared namespaces are created once, before the threads start
-            sinks.ensure_namespace(self.spark, MODELS[name].namespace)
+            sinks.ensure_namespace(self.spark, self.warehouse.namespace(MODELS[name]))
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             pending = {pool.submit(self._publish_timed, n): n for n in tables}
             stopped: list[Exception] = []
@@ -294,7 +311,7 @@ class Build:
         if self.record:
             self.history.append_invocation({
                 "invocation_id": self.invocation_id, "generated_at": _now(),
-                "command": "build", "target_name": self.warehouse.root,
+                "command": "build", "target_name": self.warehouse.target,
                 "job_name": "strata", "full_refresh": False})
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
@@ -348,17 +365,16 @@ def publish(spark: SparkSession, source_dir: str, name: str,
 
 
 def publish_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
-    """Publish a sorted health report as view ``gold_data_health.<name>`` and return its rows.
+    """Publish a sorted health report as view ``<name>``, such as ``gold_control.latest_model_status``.
 
     The rows are kept under the warehouse with their place in the order, so that readers of the
     view get the finished report, problems first, and don't scan the run history again.
     """
     location = f"{Warehouse.default(spark).root}/reports/{name}/{uuid.uuid4().hex}"
     report.withColumn("place", F.monotonically_increasing_id()).write.parquet(location)
-    view = f"gold_data_health.{name}"
     sinks.publish_view(
-        spark, view, f"SELECT {', '.join(report.columns)} FROM parquet.`{location}` ORDER BY place")
-    return spark.table(view)
+        spark, name, f"SELECT {', '.join(report.columns)} FROM parquet.`{location}` ORDER BY place")
+    return spark.table(name)
 
 
 class PromotionBlockedError(RuntimeError):
@@ -366,22 +382,17 @@ class PromotionBlockedError(RuntimeError):
 
 
 def promote(build: Build, result: BuildResult) -> list[str]:
-    """Point the tables of ``release_<schema>`` at the marts of a checked build.
+    """Release the marts of a checked build together, as ``release_<schema>.<mart>``.
 
-    Refused, with all release tables left as they are, when no checks ran or when an error-level
-    check failed. Returns the promoted tables.
+    Refused, with the release before left as it is, when no checks ran or when an error-level check
+    failed. Returns the released names.
     """
     failed = [r["check_id"] for r in result.check_rows if r["failures"] and r["severity"] != "warn"]
     if failed or not result.check_rows:
         raise PromotionBlockedError(f"failed checks: {sorted(failed)}" if failed else "no checks ran")
-    promoted = []
-    for info in MODELS.values():
-        if info.layer == "gold" and info.name in build._built:
-            table = f"release_{info.schema}.{info.name}"
-            location = build.warehouse.table_path(info, build.model_version(info.name))
-            sinks.replace_table(build.spark, table, None, location)
-            promoted.append(table)
-    return promoted
+    return release_marts(build.spark, build.warehouse.root, {
+        info.name: build.warehouse.table_path(info, build.model_version(info.name))
+        for info in MODELS.values() if info.layer == "gold" and info.name in build._built})
 
 
 def build_output(build: Build, names: Iterable[str]) -> DataFrame:
@@ -403,29 +414,25 @@ def recorded_runs(spark: SparkSession, result: BuildResult) -> DataFrame:
 def changed_models(build: Build) -> set[str]:
     """Models whose published state differs from what the current code and feeds would build.
 
-    A view is changed when its SQL text differs from the published text (or it is missing); a
+    A view is changed when the published text is none that a build would write (or missing); a
     mart when no finished data exists for its current fingerprint or the table reads another
     folder.
     """
     spark = build.spark
     changed = set()
     for name, info in MODELS.items():
-        if not sinks.table_exists(spark, info.qualified_name):
+        published = build.warehouse.object_name(info)
+        if not sinks.table_exists(spark, published):
             changed.add(name)
-            continue
-        if info.layer == "gold":
+        elif info.layer == "gold":
             want = build.warehouse.table_path(info, build.model_version(name))
-            have = sinks.table_location(spark, info.qualified_name) or ""
+            have = sinks.table_location(spark, published) or ""
             if not have.rstrip("/").endswith(want.rstrip("/").split("/", 1)[-1]):
                 changed.add(name)
-            continue
-        if info.layer == "bronze":
-            want_sql = bronze_view_sql(spark, build.source_dir, name)
         else:
-            want_sql = silver_select_sql(name, MODELS[info.inputs[0]].qualified_name)
-        text = spark.sql(f"SHOW CREATE TABLE {info.qualified_name}").first()[0]
-        if want_sql not in text:
-            changed.add(name)
+            text = spark.sql(f"SHOW CREATE TABLE {published}").first()[0]
+            if not any(sql in text for sql in build.view_texts(name)):
+                changed.add(name)
     return changed
 
 

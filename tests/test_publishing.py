@@ -11,7 +11,8 @@ PUBLISHED = [
     (layers.silver_parts, "silver_items.silver_parts", None),
     (marts.customer_order_summary, "gold_customers.gold_customer_order_summary", "customer_key"),
     (health.refresh_status, "gold_data_health.refresh_status", None),
-    (health.latest_test_status, "gold_data_health.latest_test_status", None),
+    (health.latest_model_status, "gold_control.latest_model_status", None),
+    (health.latest_test_status, "gold_control.latest_test_status", None),
 ]
 
 
@@ -34,6 +35,9 @@ def test_failed_checks_block_promotion(spark, sf001, scratch_dir):
     warehouse = build.Warehouse(spark, f"{scratch_dir}/wh")
     done, result = build.run_build(
         spark, sf001, layers=["gold"], with_checks=False, warehouse=warehouse, record=False)
+    for model in (m for m in MODELS.values() if m.layer == "gold"):  # what other tests released
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS release_{model.schema}")
+        spark.sql(f"DROP VIEW IF EXISTS release_{model.schema}.{model.name}")
     warned = {"check_id": 1, "failures": 3, "severity": "warn"}
     for rows in [], [warned, {"check_id": 2, "failures": 1, "severity": "error"}]:
         result.check_rows = rows
