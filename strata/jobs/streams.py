@@ -10,6 +10,7 @@ from its saved progress, so nothing is lost or counted twice across stops and re
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from strata.session import path_exists
 from strata.sources.feeds import conform, read_declared
 from strata.sources.schemas import RAW_LINEITEM, RAW_ORDERS, RUN_RESULTS
 from strata.streaming.io import (
+    KeyedTable,
     Snapshots,
     StreamPlace,
     append_exactly_once,
@@ -31,8 +33,8 @@ from strata.streaming.io import (
 )
 
 
-def _snapshot_or_empty(snap: Snapshots, empty: DataFrame) -> DataFrame:
-    got = snap.read()
+def _read_or_empty(table: Snapshots | KeyedTable, empty: DataFrame) -> DataFrame:
+    got = table.read()
     return got if got is not None else empty
 
 
@@ -64,16 +66,15 @@ def product_performance_stream(spark: SparkSession, source_dir: str,
     raw = read_feed_stream(spark, source_dir, "raw_lineitem", max_files_per_trigger)
     lines = silver(raw, "silver_lineitems")
     parts = Layers(spark, source_dir)["silver_parts"]
-    snap = Snapshots(spark, place.table("mart"))
+    mart = KeyedTable(spark, place.table("mart_by_part"), "part_key")
 
     def on_batch(changed_sums: DataFrame, batch_id: int) -> None:
-        rows = marts.product_performance_from_sums(parts, changed_sums)
-        snap.upsert(rows, ["part_key"], batch_id)
+        mart.upsert(marts.product_performance_from_sums(parts, changed_sums), ["part_key"], batch_id)
 
     run_until_caught_up(keep_current(marts.part_line_sums(lines), place, on_batch, mode="update"))
     empty = marts.product_performance(parts.limit(0), silver(
         spark.createDataFrame([], RAW_LINEITEM), "silver_lineitems"))
-    return _snapshot_or_empty(snap, empty)
+    return _read_or_empty(mart, empty)
 
 
 def customer_order_summary_stream(spark: SparkSession, source_dir: str,
@@ -82,8 +83,8 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str,
 
     State holds one row per (customer, order key) with its value and dates, so repeated
     order rows add value but never count twice. Each micro-batch emits only the pairs it
-    changed: they replace their old versions in a pair table, and the summary rows of just
-    the customers touched are recomputed from that table and replaced.
+    changed: they replace their old versions in a table dealt by customer, and the summary is
+    recomputed and replaced in just the parts touched.
     """
     place = StreamPlace(spark, "customer_order_summary", source_dir)
     raw = read_feed_stream(spark, source_dir, "raw_orders", max_files_per_trigger)
@@ -95,24 +96,27 @@ def customer_order_summary_stream(spark: SparkSession, source_dir: str,
         .agg(F.sum("total_price").alias("_value"), F.min("order_date").alias("_first"),
              F.max("order_date").alias("_last"))
     )
-    pairs = Snapshots(spark, place.table("pairs"))
-    snap = Snapshots(spark, place.table("mart"))
+    pairs = KeyedTable(spark, place.table("orders_by_customer"), "customer_key")
+    mart = KeyedTable(spark, place.table("mart_by_customer"), "customer_key")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        pairs.upsert(changed, ["customer_key", "order_key"], batch_id)
-        touched = changed.select("customer_key").distinct()
+        touched = pairs.upsert(changed, ["customer_key", "order_key"], batch_id)
+        if not touched:
+            return
+        # All orders of one customer lie in one part, and both tables are dealt alike.
         per_key = (
-            pairs.read().join(touched, "customer_key", "left_semi")
+            pairs.read(parts=touched)
             .groupBy("customer_key")
             .agg(F.count("order_key").alias("_orders"), F.sum("_value").alias("_value"),
                  F.min("_first").alias("_first"), F.max("_last").alias("_last"))
         )
-        snap.upsert(marts.order_summary_from_keys(customers, per_key), ["customer_key"], batch_id)
+        mart.merge(marts.order_summary_from_keys(customers, per_key), batch_id,
+                   lambda earlier, new: new)
 
     run_until_caught_up(keep_current(per_order, place, on_batch, mode="update"))
     empty = marts.customer_order_summary(customers.limit(0), silver(
         spark.createDataFrame([], RAW_ORDERS), "silver_orders"))
-    return _snapshot_or_empty(snap, empty)
+    return _read_or_empty(mart, empty)
 
 
 def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
@@ -155,36 +159,35 @@ def customer_value_behaviour_stream(spark: SparkSession, source_dir: str,
 
 
 def _status_stream(spark: SparkSession, source_dir: str, job: str, resource_type: str,
-                   report, with_last_success: bool = False,
+                   report: Callable[[DataFrame], DataFrame],
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a report on each node's newest run current.
+
+    An invocation is often recorded after its runs. The runs that may still become a node's newest
+    are therefore kept, and ranked by the invocations known when the report is made.
+    """
     place = StreamPlace(spark, job, source_dir)
-    results = read_feed_stream(spark, source_dir, "run_results", max_files_per_trigger)
+    stream = read_feed_stream(spark, source_dir, "run_results", max_files_per_trigger)
+    runs = health.completed_runs(stream, resource_type)
     invocations = read_declared(spark, source_dir, "run_invocations")
-    latest = health.pick_latest(health.ranked_runs(results, invocations, resource_type),
-                                with_last_success=with_last_success)
-    newest = Snapshots(spark, place.table("latest_runs"))
-    reports = Snapshots(spark, place.table("report"))
+    candidates = KeyedTable(spark, place.table("candidates"), "unique_id")
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        # Only nodes with new runs arrive; their newest run replaces the kept one, and the
-        # report (one row per catalog node, far smaller than the history) is rebuilt.
-        newest.upsert(changed, ["unique_id"], batch_id)
-        reports.write(report(newest.read()), batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        candidates.merge(batch, batch_id, lambda earlier, new: health.run_candidates(
+            new if earlier is None else earlier.unionByName(new), invocations))
 
-    run_until_caught_up(keep_current(latest, place, on_batch, mode="update"))
-    got = reports.read()
-    if got is None:
-        empty = health.pick_latest(health.ranked_runs(
-            spark.createDataFrame([], RUN_RESULTS), invocations, resource_type),
-            with_last_success=with_last_success)
-        got = report(empty)
-    return got
+    run_until_caught_up(keep_current(runs, place, on_batch, mode="append"))
+    kept = candidates.read()
+    if kept is None:
+        kept = spark.createDataFrame([], runs.schema)
+    reports = Snapshots(spark, place.table("report"))
+    reports.write(report(health.newest_candidates(kept, invocations)), int(time.time() * 1000))
+    return reports.read()
 
 
 def latest_model_status_stream(spark: SparkSession, source_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the model status report current as run results arrive; the newest run per model
-    is streaming state, so a late run that ranks higher replaces an earlier one."""
+    """Keep the model status report current as run results arrive, also when a run comes late."""
     models = read_declared(spark, source_dir, "run_models")
     return _status_stream(spark, source_dir, "latest_model_status", "model",
                           lambda latest: health.model_status_report(models, latest),
@@ -210,7 +213,7 @@ def refresh_status_stream(spark: SparkSession, source_dir: str,
         return health.refresh_report(models, latest)
 
     return _status_stream(spark, source_dir, "refresh_status", "model", report,
-                          with_last_success=True, max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def running_queries_stream(spark: SparkSession, source_dir: str,
@@ -234,7 +237,7 @@ def running_queries_stream(spark: SparkSession, source_dir: str,
         snap.write(health.latest_starts(rows, 1000), batch_id)
 
     run_until_caught_up(keep_current(log, place, on_batch, mode="append"))
-    kept = _snapshot_or_empty(snap, spark.createDataFrame([], schema))
+    kept = _read_or_empty(snap, spark.createDataFrame([], schema))
     return health.running_on(kept, WATCHED_WAREHOUSE)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +163,66 @@ class Snapshots:
         return reader.parquet(self.path(v))
 
 
+class KeyedTable:
+    """A table that a stream updates by key, rewriting only the parts that a batch touches.
+
+    Rows are dealt into ``parts`` by a hash of ``by``. Batch ``b`` writes the parts it touches whole,
+    in one folder; readers take each part from the newest folder whose write finished. A replayed
+    batch starts from the same earlier parts and writes the same folder, so it changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, by: str, parts: int = 32):
+        self.spark, self.by, self.parts = spark, by, parts
+        self.batches = Snapshots(spark, root)
+
+    def paths(self, before: int | None = None) -> dict[int, str]:
+        """The folder that holds each part now, or held it before some batch."""
+        jvm, found = self.spark.sparkContext._jvm, {}
+        for batch in self.batches.versions():
+            if before is None or batch < before:
+                folder = jvm.org.apache.hadoop.fs.Path(self.batches.path(batch))
+                files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+                for status in files.listStatus(folder):
+                    name = status.getPath().getName()
+                    if name.startswith("part="):
+                        found[int(name[5:])] = f"{self.batches.path(batch)}/{name}"
+        return found
+
+    def read(self, before: int | None = None, parts: set[int] | None = None) -> DataFrame | None:
+        """The current rows, of some parts only if these are given; None if there are none."""
+        paths = [path for part, path in self.paths(before).items() if parts is None or part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, batch: DataFrame, batch_id: int,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> set[int]:
+        """Write what ``combine`` makes of the earlier rows and the batch; returns the parts touched.
+
+        It gets the rows of all touched parts and must keep those that it has no reason to change.
+        """
+        part = F.pmod(F.xxhash64(self.by), F.lit(self.parts)).cast("int")
+        batch = batch.persist()  # a stream's batch is read twice, its state should be updated once
+        touched = {row[0] for row in batch.select(part).distinct().collect()}
+        if touched:
+            rows = combine(self.read(batch_id, touched), batch).withColumn("part", part)
+            rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(
+                self.batches.path(batch_id))
+        batch.unpersist()
+        return touched
+
+    def upsert(self, changed: DataFrame, keys: list[str], batch_id: int) -> set[int]:
+        """Replace all rows of the keys in ``changed``; returns the parts touched."""
+
+        def replace(earlier: DataFrame | None, new: DataFrame) -> DataFrame:
+            if earlier is None:
+                return new
+            names = [f"_new_{key}" for key in keys]
+            same = reduce(and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)))
+            gone = new.select(*keys).distinct().toDF(*names)
+            return earlier.join(gone, same, "left_anti").unionByName(new)
+
+        return self.merge(changed, batch_id, replace)
+
+
 def keep_current(df: DataFrame, place: StreamPlace, on_batch: Callable[[DataFrame, int], None],
                  mode: str = "complete", name: str = "main") -> StreamingQuery:
     """Run ``on_batch(batch_df, batch_id)`` for every micro-batch of ``df``."""

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def test_flagship_stream_equals_batch(spark, sf001, scratch_dir):
     src = _split_feed(spark, sf001, scratch_dir, ["raw_orders", "raw_lineitem"], pieces=2)
     got = streams.customer_value_behaviour_stream(spark, src, 1)
     want = mart_jobs.customer_value_behaviour(spark, src)
-    assert sorted(tuple(r)[:23] for r in got.collect()) == sorted(tuple(r)[:23] for r in want.collect())
+    assert _rows(got) == _rows(want)
 
 
 def test_snapshots_keep_only_recent_versions_they_wrote(spark, scratch_dir):
@@ -98,3 +99,40 @@ def test_streams_go_on_in_a_session_with_another_checkpoint_folder(spark, sf001,
         mart_jobs.customer_value_behaviour(spark, src).select(
             "customer_key", "total_orders", "gross_line_revenue"))
     spark.sparkContext.setCheckpointDir(before)
+
+
+def test_a_small_batch_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    from strata.streaming.io import KeyedTable
+
+    table = KeyedTable(spark, f"{scratch_dir}/t", "k")
+    table.upsert(spark.range(500).selectExpr("id AS k", "0 AS v"), ["k"], 0)
+    for _ in range(2):  # the second time as a replay after a stop
+        assert len(table.upsert(spark.sql("SELECT 7L AS k, 1 AS v"), ["k"], 1)) == 1
+        assert len([d for d in os.listdir(table.batches.path(1)) if d.startswith("part=")]) == 1
+        rows = {r["k"]: r["v"] for r in table.read().collect()}
+        assert rows == {k: int(k == 7) for k in range(500)}
+
+
+def test_a_run_whose_invocation_comes_late_counts_in_the_end(spark, scratch_dir):
+    # Made-up history: model m succeeded in the old build, then failed in the new one.
+    from strata.sources.schemas import DECLARED
+
+    def arrive(name, rows):
+        schema = DECLARED[name]
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).coalesce(
+            1).write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+
+    def at(day):
+        return dt.datetime(2026, 7, day)
+
+    arrive("run_models", [{"unique_id": "m", "name": "m", "materialization": "table"}])
+    arrive("run_invocations", [{"invocation_id": "old", "generated_at": at(1)}])
+    arrive("run_results", [
+        {"run_id": 1, "unique_id": "m", "resource_type": "model", "invocation_id": "old",
+         "status": "success", "execute_completed_at": at(1)},
+        {"run_id": 2, "unique_id": "m", "resource_type": "model", "invocation_id": "new",
+         "status": "error", "execute_completed_at": at(2)}])
+    for status in ("SUCCESS", "ERROR"):
+        assert streams.latest_model_status_stream(spark, scratch_dir).first()["status"] == status
+        assert health_jobs.latest_model_status(spark, scratch_dir).first()["status"] == status
+        arrive("run_invocations", [{"invocation_id": "new", "generated_at": at(3)}])
