@@ -19,7 +19,6 @@ from strata.llm.batches import byte_slices, stored
 from strata.llm.words import text_buffer
 
 SAMPLE_DOCUMENTS = 8000  # of each language
-LANGUAGES = 64  # the most common ones; each needs a table of 512 kB
 CELLS = 1 << 16
 OTHER = "und"  # text that no language explains better than chance does
 WEIGHT = 0.2  # of one trigram, since neighbouring trigrams repeat each other's evidence
@@ -68,14 +67,14 @@ def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
     """Count trigrams in documents whose language is stated, about ``sample`` of each language.
 
     A language with fewer documents is learned from all of them. Hashes choose, so the choice does
-    not depend on how the table is stored.
+    not depend on how the table is stored. Every stated language is learned; each adds a table of
+    256 kB to the model.
     """
     known = docs.select(
         F.col(language).cast("string").alias("language"), F.col(text_col).alias("text"),
         F.xxhash64(id_col, text_col).alias("place")).where("language IS NOT NULL")
-    common = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows")).orderBy(
-        F.desc("rows"), "language").limit(LANGUAGES)
-    chosen = known.join(F.broadcast(common), "language").where(
+    sizes = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
+    chosen = known.join(sizes, "language").where(
         F.pmod("place", F.lit(1 << 30)) * F.lit(1 / (1 << 30)) * F.col("rows") < sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +97,7 @@ def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
         count, "language string, cell int, n long").groupBy("language", "cell").agg(
         F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
-    for row in cells.collect():  # CELLS x LANGUAGES at most
+    for row in cells.collect():  # CELLS for each language at most
         counts.setdefault(row["language"], np.zeros(CELLS))[row["cell"]] = row["n"]
     return TrigramModel(counts)
 

@@ -210,6 +210,18 @@ def test_pairs_stay_together_without_any_single_row(spark):
     assert (got.groupby("link").shard.nunique() == 1).mean() > 0.97
 
 
+@pytest.mark.parametrize("size,share", [(30, 1.0), (100, 1.0), (100, 0.5), (400, 0.5), (9000, 0.5)])
+def test_groups_stay_whole_wherever_they_can(spark, size, share):
+    linked = int(32_000 * share)
+    rows = spark.range(32_000).select("id", F.when(
+        F.col("id") < linked, F.col("id") % (linked // size)).alias("link"), *(
+        F.lit("clash").alias(name) for name in ("row", "links", "shard", "slot")))
+    got = sharding.balanced_shards(rows).toPandas()
+    assert (got.groupby("shard").slot.nunique() == 2000).all() and got.slot.max() == 1999
+    spread = got[got.link.notna()].groupby("link").shard.nunique()
+    assert (spread == -(-got.link.value_counts().max() // 2000)).mean() > 0.97
+
+
 def test_pair_model_shares_sum_to_one_and_beat_single_words(spark, docs, tmp_path):
     model = language_model.fit_pairs(docs.select("text"), f"file://{tmp_path}/pairs")
     vocabulary = sorted({w for r in docs.collect() for w in words_of(r["text"])})
@@ -253,12 +265,28 @@ def test_language_evidence_on_held_out_documents(spark, data_root):
     assert language.identify_languages(empty, model).count() == 1
 
 
-def test_rare_and_unlearned_languages_stay(spark, data_root, monkeypatch):
+def test_seventy_languages_are_all_learned(spark):
+    # Made-up languages, each with syllables of its own. The last one is the rarest.
+    texts, rng = [], random.Random(70)
+    for k in range(70):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(8)]
+        texts += [(f"l{k:02}", " ".join(rng.choices(syllables, k=60))) for _ in range(6 if k < 69 else 3)]
+    table = spark.createDataFrame(
+        [(i, text, name, "host") for i, (name, text) in enumerate(texts)],
+        "doc_id long, text string, lang string, source string")
+    model = language.fit_trigrams(table, "lang")
+    assert len(model.languages) == 71
+    evidence = model.evidence(*words.text_buffer(pa.array([text for _, text in texts])))
+    assert [model.languages[k] for k in evidence.argmax(axis=0)] == [name for name, _ in texts]
+    kept = corpus_pipeline.keep_known_languages(spark, table, "").where("lang = 'l69'")
+    assert kept.count() == 3
+
+
+def test_rare_and_unlearned_languages_stay(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     spanish = table.where("lang = 'es'").orderBy("doc_id").limit(1)
     rare = stored(table.where("lang != 'es'").union(spanish), "test-docs")
     assert "es" in language.fit_trigrams(rare, "lang", sample=20).languages
-    monkeypatch.setattr(language, "LANGUAGES", 2)
     kept = corpus_pipeline.keep_known_languages(spark, table, "")
     for name in ("de", "es"):
         assert kept.where(F.col("lang") == name).count() == table.where(
