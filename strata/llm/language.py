@@ -74,7 +74,8 @@ def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
         F.col(language).cast("string").alias("language"), F.col(text_col).alias("text"),
         F.xxhash64(id_col, text_col).alias("place")).where("language IS NOT NULL")
     sizes = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
-    chosen = known.join(sizes, "language").where(
+    # The model holds a whole table for each language, so one row for each can be broadcast.
+    chosen = known.join(F.broadcast(sizes), "language").where(
         F.pmod("place", F.lit(1 << 30)) * F.lit(1 / (1 << 30)) * F.col("rows") < sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
