@@ -20,6 +20,7 @@ from strata.llm.words import text_buffer
 
 SAMPLE_DOCUMENTS = 8000  # of each language
 CELLS = 1 << 16
+SLICE_BYTES = 1 << 20  # text weighed at once; workers take about 40 times as much memory
 OTHER = "und"  # text that no language explains better than chance does
 WEIGHT = 0.2  # of one trigram, since neighbouring trigrams repeat each other's evidence
 MOST_EVIDENCE = 30.0  # natural log-odds that a text alone can give against any language
@@ -81,7 +82,7 @@ def fit_trigrams(docs: DataFrame, language: str, sample: int = SAMPLE_DOCUMENTS,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for whole in batches:
-            for batch in byte_slices(whole):
+            for batch in byte_slices(whole, limit=SLICE_BYTES):
                 data, rows = text_buffer(batch.column("text"))
                 names = batch.column("language").to_pylist()
                 for start, end, name in zip(rows[:-1], rows[1:], names, strict=True):
@@ -115,7 +116,7 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in byte_slices(whole):
+            for batch in byte_slices(whole, limit=SLICE_BYTES):
                 found = model.evidence(*text_buffer(batch.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("id", "declared", "host", "suffix")),
