@@ -84,9 +84,8 @@ class Snapshots:
     """A table kept current by a stream: one complete version per micro-batch.
 
     Version ``b`` is written to ``v-<b>`` with an overwrite, so a replayed batch rewrites the
-    same version; readers take the newest version whose write finished. Versions are written
-    whole because plain parquet has no in-place merge; a table format with MERGE would let
-    ``upsert`` touch only the changed keys' files.
+    same version; readers take the newest version whose write finished. It suits small tables; a
+    ``KeyedTable`` rewrites only what a batch touches.
     """
 
     # Versions kept after a write: the newest, and the one before it for readers still on it.
@@ -134,25 +133,6 @@ class Snapshots:
         found = [v for v in self.versions() if before is None or v < before]
         return found[-1] if found else None
 
-    def upsert(self, changed: DataFrame, keys: list[str], batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version with the rows of every changed key
-        replaced by ``changed`` (keys compared null-safely).
-
-        Only the changed keys are recomputed by the caller; the version is built from the one
-        before ``batch_id`` and this batch alone, so a replayed batch writes the same version.
-        """
-        previous = self.read(before=batch_id)
-        if previous is None:
-            self.write(changed, batch_id)
-            return
-        changed_keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        match = None
-        for k in keys:
-            cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-            match = cond if match is None else match & cond
-        kept = previous.join(changed_keys, match, "left_anti")
-        self.write(kept.unionByName(changed.select(*previous.columns)), batch_id)
-
     def read(self, schema: str | None = None, before: int | None = None) -> DataFrame | None:
         v = self.latest(before)
         if v is None:

@@ -73,10 +73,9 @@ def test_snapshots_keep_only_recent_versions_they_wrote(spark, scratch_dir):
     earlier.write(spark.range(1), 0)  # a version left by an earlier run
     snap = Snapshots(spark, f"{scratch_dir}/t")
     for b in range(1, 6):
-        snap.upsert(spark.range(b, b + 2).withColumnRenamed("id", "k"), ["k"], b) if b > 1 else \
-            snap.write(spark.range(1, 3).withColumnRenamed("id", "k"), b)
+        snap.write(spark.range(b, b + 2), b)
     assert snap.versions() == [0, 4, 5]
-    assert sorted(r["k"] for r in snap.read().collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r["id"] for r in snap.read().collect()) == [5, 6]
 
 
 def test_streams_go_on_in_a_session_with_another_checkpoint_folder(spark, sf001, scratch_dir):
