@@ -1,9 +1,10 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of runs of up to three words.
 
-Spark counts words, then pairs, over all training texts. Every task adds up what it has read and
-sends sorted runs of keys, dealt over shards that grow in number with the corpus; each shard merges
-its runs and writes sorted arrays to the shared folder. Workers map these files into memory and look
-words and pairs up by binary search, so a model may be larger than their memory.
+Spark counts words, then triples, over all training texts. Every task adds up what it has read and
+sends it to shards that grow in number with the corpus. The shards are ranges of hashes, so frequent
+words don't gather in one of them. Each writes a sorted array of hashes, and beside it the counts,
+to the shared folder. Workers map these files into memory and look words and runs up by binary
+search, so a model may be larger than their memory.
 """
 
 from __future__ import annotations
@@ -11,30 +12,34 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import byte_slices, new_file, new_folder, open_store, stored
-from strata.llm.words import word_hashes
+from strata.llm.batches import byte_slices, new_file, new_folder, open_store
+from strata.llm.words import mix, word_hashes
 
-SHARD_BYTES = 32 << 20  # text for each shard
-KEPT_KEYS = 4 << 20  # that a task adds up before it sends them
+SHARD_BYTES = 32 << 20  # text for each shard, at most
+KEPT_RUNS = 2 << 20  # that a task adds up before it sends them
 END = np.uint64(0x1CE1CE1CE1CE1CE1)  # the end of a text, also what comes before its first word
-HALF = np.uint64(32)
+HALF, LOW = np.uint64(32), np.uint64(2**32 - 1)
+PAIR_CODE = 0x9E3779B97F4A7C15  # spreads pairs of word ids over all hashes; odd, so it has an inverse
+PAIR_INVERSE = np.uint64(pow(PAIR_CODE, -1, 2**64))
+RUNS = "shard int, keys binary, words binary, counts binary, levels array<long>"
+NO_LEVELS = [0] * 15
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sums of their counts."""
-    if not len(keys):
-        return keys, counts
+def summed(keys: np.ndarray, counts: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys in order, the sums of their counts, and what else belongs to each key."""
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts, first)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return [keys[first], sums, *(x[order[first]] for x in others)]
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -48,6 +53,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers in all rows of a binary column, in a row."""
+    return np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+
+
 @lru_cache(maxsize=4096)
 def mapped(uri: str) -> np.ndarray:
     """An array file as mapped memory; from a store without paths through an unlinked local copy."""
@@ -61,53 +71,87 @@ def mapped(uri: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-class Table:
-    """Sorted keys with value arrays, in one set of files for each shard."""
+def save(folder: str, shard: int, **arrays: np.ndarray) -> None:
+    """Write arrays, each in the narrowest type that holds its numbers."""
+    for name, array in arrays.items():
+        if array.dtype != np.uint64:
+            array = array.astype(np.min_scalar_type(int(array.max(initial=0))))
+        with new_file(f"{folder}/{shard:06d}-{name}.npy") as out:
+            np.lib.format.write_array_header_1_0(out, np.lib.format.header_data_from_array_1_0(array))
+            out.write(array.tobytes())
 
-    def __init__(self, folder: str, sizes: list[int], first_keys: list[int]):
-        self.folder, self.sizes = folder, sizes
-        self.starts = np.append(0, np.cumsum(sizes)).astype(np.int64)
-        self.first_keys = np.array(first_keys, np.uint64)  # the least key that a shard may hold
 
-    def array(self, shard: int, name: str) -> np.ndarray:
-        return mapped(f"{self.folder}/{shard:06d}-{name}.npy")
+def parts(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard in a rising array of shards, and where it stands."""
+    cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[:len(shard)]).tolist()
+    for a, b in pairwise([*cuts, len(shard)]):
+        yield int(shard[a]), slice(a, b)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The places of sorted keys in the whole table, or -1."""
-        out = np.full(len(keys), -1, np.int64)
-        edges = np.append(np.searchsorted(keys, self.first_keys), len(keys))
-        for shard, size in enumerate(self.sizes):
-            part = slice(edges[shard], edges[shard + 1])
-            if size and part.stop > part.start:
-                known = self.array(shard, "keys")
-                at = np.minimum(np.searchsorted(known, keys[part]), size - 1)
-                out[part] = np.where(known[at] == keys[part], at + self.starts[shard], -1)
-        return out
 
-    def values(self, name: str, places: np.ndarray, missing: float = 0) -> np.ndarray:
-        """Values at sorted places; ``missing`` at -1."""
-        out = np.full(len(places), missing, np.float64)
-        edges = np.searchsorted(places, self.starts)
-        for shard in range(len(self.sizes)):
-            part = slice(edges[shard], edges[shard + 1])
-            if part.stop > part.start:
-                out[part] = self.array(shard, name)[places[part] - self.starts[shard]]
-        return out
+class Shards:
+    """How hashes are dealt over a power of two of ranges."""
 
+    def __init__(self, size: int):
+        self.bits = max(0, -(-size // SHARD_BYTES) - 1).bit_length()
 
-def save(folder: str, shard: int, **arrays: np.ndarray) -> None:
-    for name, array in arrays.items():
-        with new_file(f"{folder}/{shard:06d}-{name}.npy") as out:
-            np.lib.format.write_array_header_1_0(out, np.lib.format.header_data_from_array_1_0(array))
-            out.write(array.tobytes())
+    def __len__(self) -> int:
+        return 1 << self.bits
 
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(1) >> np.uint64(63 - self.bits)).astype(np.int64)
 
-def in_order(keys: np.ndarray, look_up: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Apply a function of sorted keys to keys in any order."""
-    order = np.argsort(keys)
-    out = np.empty(len(keys), np.float64)
-    out[order] = look_up(keys[order])
-    return out
+    @np.errstate(over="ignore")
+    def triples(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Hashes of two words and the next one, in the shard of the two."""
+        rest = np.uint64(2**(64 - self.bits) - 1)
+        return pairs & ~rest | mix(pairs + mix(words.astype(np.uint64))) & rest
+
+    def groups(self, rows: DataFrame) -> GroupedData:
+        """Rows by shard. Each shard gets one row at least, so that it writes its files."""
+        none = F.lit(b"")
+        return rows.union(rows.sparkSession.range(len(self)).select(
+            F.col("id").cast("int"), none, none, none, F.lit(NO_LEVELS).cast("array<long>"),
+        )).groupBy("shard")
+
+
+@np.errstate(over="ignore")
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.uint64) << HALF | second.astype(np.uint64)) * np.uint64(PAIR_CODE)
+
+
+@np.errstate(over="ignore")
+def pair_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word ids behind hashes of pairs."""
+    pairs = hashes * PAIR_INVERSE
+    return pairs >> HALF, pairs & LOW
+
+
+class Table:
+    """Sorted hashes with arrays of values, in one set of files for each shard."""
+
+    def __init__(self, folder: str, shards: Shards):
+        self.folder, self.shards = folder, shards
+
+    def hits(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard that holds some of the keys: which of them, and their places in it."""
+        order = np.argsort(keys)
+        ordered = keys[order]
+        for k, part in parts(self.shards.of(ordered)):
+            known = self.array(k, "keys")
+            if len(known):
+                places = np.minimum(np.searchsorted(known, ordered[part]), len(known) - 1)
+                found = known[places] == ordered[part]
+                yield k, order[part][found], places[found]
+
+    def array(self, shard: int, name: str) -> np.ndarray:
+        return mapped(f"{self.folder}/{shard:06d}-{name}.npy")
+
+    def values(self, keys: np.ndarray, name: str, width: int = 1) -> np.ndarray:
+        """A row of ``width`` values for each key, zeros for an unknown one."""
+        out = np.zeros((len(keys), width))
+        for shard, rows, places in self.hits(keys):
+            out[rows] = self.array(shard, name)[places].reshape(-1, width)
+        return out
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,204 +160,222 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
 
 
-def counted(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray],
-            shard_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(shard, keys, counts): what each task has added up; ``shard_of`` maps sorted keys, rising."""
+def run_table(rows: list[tuple]) -> pa.Table:
+    """Rows of ``RUNS``."""
+    kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())
+    return pa.Table.from_arrays(
+        [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
+        ["shard", "keys", "words", "counts", "levels"])
+
+
+def counted(texts: DataFrame, shards: Shards,
+            runs_of: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> DataFrame:
+    """What each task has added up, as ``RUNS``.
+
+    ``runs_of`` gives the hash of each run in a text and, for triples, the hash of its first two
+    words and its last word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [], []
+        kept: list[list[np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            if kept[0]:
-                keys, counts = summed(*map(np.concatenate, kept))
-                shard = shard_of(keys)
-                cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])).tolist() if len(
-                    keys) else []
-                for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(shard[a])], pa.int32()),
-                         pa.array([packed(keys[a:b])], pa.binary()),
-                         pa.array([counts[a:b].astype(np.uint32).tobytes()], pa.binary())],
-                        ["shard", "keys", "counts"])
-                kept[0].clear()
-                kept[1].clear()
+            keys, counts, *others = summed(*map(np.concatenate, zip(*kept, strict=True)))
+            kept.clear()
+            if others:
+                order = np.argsort(others[0])
+                keys, words, counts = others[0][order], others[1][order], counts[order]
+            for shard, part in parts(shards.of(keys)):
+                yield from run_table([(
+                    shard, packed(keys[part]), words[part].astype(np.uint32).tobytes() if others else b"",
+                    counts[part].astype(np.uint32).tobytes(), NO_LEVELS)]).to_batches()
 
         for whole in batches:
             for batch in byte_slices(whole):
-                keys = np.sort(keys_of(batch.column("text")))
-                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                kept[0].append(keys[first])
-                kept[1].append(np.diff(np.append(first, len(keys))))
-                if sum(map(len, kept[0])) > KEPT_KEYS:
+                keys, *others = runs_of(batch.column("text"))
+                kept.append(summed(keys, np.ones(len(keys), np.int64), *others))
+                if sum(len(x[0]) for x in kept) > KEPT_RUNS:
                     yield from flush()
-        yield from flush()
+        if kept:
+            yield from flush()
 
-    return rows.mapInArrow(count, "shard int, keys binary, counts binary")
+    return texts.mapInArrow(count, RUNS)
 
 
-def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return summed(np.concatenate([unpacked(x) for x in table["keys"].to_pylist()]), np.concatenate(
-        [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]).astype(np.int64))
+def levels(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3, 4, and more."""
+    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:]
 
 
-def discounts(n: list[int]) -> np.ndarray:
-    """What to take from counts of 0, 1, 2, and 3 or more, given how many counts are 1 to 4."""
-    n = [max(1, x) for x in n]
+def discounts(n: np.ndarray) -> np.ndarray:
+    """What to take from counts of 0, 1, 2, and 3 or more, given their ``levels``."""
+    n = np.maximum(n, 1)
     y = n[0] / (n[0] + 2 * n[1])
     found = [k + 1 - (k + 2) * y * n[k + 1] / n[k] for k in range(3)]
     return np.array([0.0, *(min(max(d, 0.1), k + 0.9) for k, d in enumerate(found))])
 
 
-def levels(counts: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+def by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts; for each its total and how many words follow once, twice, more often."""
+    order = np.argsort(contexts)
+    contexts, counts = contexts[order], counts[order]
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[:len(contexts)])
+    found = np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+    return contexts[first], np.add.reduceat(found, first) if len(first) else found
 
 
-class PairModel:
-    """What workers need to score texts: both tables and a few totals."""
+class NgramModel:
+    """What workers need to score texts: where the tables are, and a few totals."""
 
-    def __init__(self, folder: str, words: Table, tokens: int):
-        self.folder, self.words, self.tokens = folder, words, tokens
-        self.size = int(words.starts[-1])
+    def __init__(self, folder: str, shards: Shards, sizes: list[int], tokens: int):
+        self.shards, self.tokens, self.size = shards, tokens, sum(sizes)
+        if self.size >= 2**32 - 1:
+            raise ValueError(f"{self.size} distinct words do not fit into ids of 32 bits")
+        self.starts = np.append(0, np.cumsum(sizes)).astype(np.int64)  # of each shard's word ids
+        self.words, self.pairs, self.contexts, self.triples = (
+            Table(f"{folder}/{name}", shards) for name in ("words", "pairs", "contexts", "triples"))
 
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        """Places in the vocabulary, its size for an unknown word."""
-        found = in_order(tokens, self.words.find).astype(np.int64)
-        return np.where(found < 0, self.size, found)
+    def set_levels(self, found: np.ndarray, endings: int) -> None:
+        """Take discounts of words, pairs and triples from their levels; ``endings``: distinct pairs."""
+        self.taken = [discounts(x) for x in found.reshape(3, 5)]
+        self.endings = max(1, endings)
+        ones, twos, *more = found[:5]
+        self.spare = self.taken[0][1:] @ [ones, twos, sum(more)] / endings if endings else 1.0
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the word before each token, of the token, and where each text starts."""
-        tokens, rows = tokens_of(texts)
-        ids = self.ids(tokens)
-        before = np.empty_like(ids)
-        before[1:] = ids[:-1]
-        before[rows[:-1]] = self.end
-        return before, ids, rows
+    def runs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """All tokens and one END more, the place of the token before each, and where texts start.
 
-    @property
-    def end(self) -> int:
-        found = int(self.words.find(np.array([END]))[0])
-        return self.size if found < 0 else found
+        Before a text's first token stands the END at the very end, and before that itself.
+        """
+        tokens, rows = tokens_of(texts)
+        before = np.arange(-1, len(tokens))
+        before[rows] = len(tokens)
+        return np.append(tokens, END), before, rows
+
+    def ids(self, tokens: np.ndarray, about: np.ndarray | None = None) -> np.ndarray:
+        """Places in the vocabulary, its size for an unknown word; fills ``about`` for known ones."""
+        out = np.full(len(tokens), self.size, np.int64)
+        for shard, rows, places in self.words.hits(tokens):
+            out[rows] = self.starts[shard] + places
+            if about is not None:
+                about[rows] = self.words.array(shard, "about")[places]
+        return out
 
     def scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and both models' log10 probabilities of each text."""
-        before, ids, rows = self.pairs(texts)
-        known = np.where(ids < self.size, ids, -1)
-        counts = in_order(known, lambda x: self.words.values("counts", x))
-        lower = in_order(known, lambda x: self.words.values("lower", x))
-        lower += self.lower_rest / (self.size + 1)
-        context = np.where(before < self.size, before, -1)
-        total = in_order(context, lambda x: self.words.values("total", x))
-        rest = in_order(context, lambda x: self.words.values("rest", x, 1.0))
-        keys = before.astype(np.uint64) << HALF | ids.astype(np.uint64)
-        seen = in_order(keys, lambda x: self.pair_table.values("counts", self._rising(x)[0])[
-            self._rising(x)[1]]).astype(np.int64)
-        own = np.maximum(seen - self.taken[np.minimum(seen, 3)], 0) / np.maximum(total, 1)
+        tokens, before, rows = self.runs(texts)
+        about = np.zeros((len(tokens), 6))
+        ids = self.ids(tokens, about)
+        counts, ends = about[:-1, 0], about[:-1, 1]
+        share = (ends - self.taken[0][np.minimum(ends, 3).astype(np.int64)]) / self.endings
+        share += self.spare / (self.size + 1)
+        share = self._finer(share, self.pairs.values(pair_hashes(ids[before], ids)[:-1], "counts"),
+                            about[before[:-1], 2:], self.taken[1])
+        context = pair_hashes(ids[before[before]], ids[before])[:-1]
+        share = self._finer(share, self.triples.values(self.shards.triples(context, ids[:-1]), "counts"),
+                            self.contexts.values(context, "about", 4), self.taken[2])
         base = np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.size + 1)))
         sums = lambda x: np.diff(np.append(0, np.cumsum(x))[rows])
         return {"n_tokens": np.diff(rows), "n_known": sums(counts > 0).astype(np.int64),
-                "base_score": sums(base), "score": sums(np.log10(own + rest * lower))}
+                "base_score": sums(base), "score": sums(np.log10(share))}
 
-    def _rising(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of sorted keys in rising order, and each key's place among these."""
-        found = self.pair_table.find(keys)
-        order = np.argsort(found, kind="stable")
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return found[order], back
+    @staticmethod
+    def _finer(share: np.ndarray, seen: np.ndarray, about: np.ndarray,
+               taken: np.ndarray) -> np.ndarray:
+        """Shares after a longer context: its own discounted counts, and ``share`` of the rest."""
+        seen, total = seen[:, 0], np.maximum(about[:, 0], 1)
+        own = seen - taken[np.minimum(seen, 3).astype(np.int64)]
+        return own / total + np.where(about[:, 0] > 0, about[:, 1:] @ taken[1:] / total, 1.0) * share
 
 
-def fit_pairs(texts: DataFrame, folder: str) -> PairModel:
+def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all rows of a shard."""
+    return (np.concatenate([unpacked(x) for x in table["keys"].to_pylist()]),
+            column(table, "counts", np.uint32).astype(np.int64))
+
+
+def told(table: pa.Table, order: int, counts: np.ndarray) -> list[int]:
+    """The levels that came with a shard's rows, with those of its own counts added."""
+    out = np.array(table["levels"].to_pylist(), np.int64).sum(axis=0)
+    out[5 * order:5 * order + 5] += levels(counts)
+    return out.tolist()
+
+
+def fit(texts: DataFrame, folder: str) -> NgramModel:
     """Count the column ``text`` of all rows and write the model to ``folder``, shared by workers."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
-    width = np.uint64(2**64 // shards) if shards > 1 else np.uint64(2**64 - 1)
+    shards = Shards(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def write_words(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts = merged(table)
+        keys, counts = summed(*merged(table))
         save(f"{folder}/words", key[0].as_py(), keys=keys, counts=counts)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()),
-                         "n": pa.array([len(keys)]), "tokens": pa.array([int(counts.sum())])})
-
-    about = {row["shard"]: row for row in counted(
-        texts, lambda x: tokens_of(x)[0],
-        lambda keys: np.minimum(keys // width, np.uint64(shards - 1)).astype(np.int64),
-    ).groupBy("shard").applyInArrow(
-        write_words, "shard int, n long, tokens long").collect()}  # a row for each shard
-    sizes = [about[k]["n"] if k in about else 0 for k in range(shards)]
-    model = PairModel(folder, Table(f"{folder}/words", sizes, [k * int(width) for k in range(shards)]),
-                      sum(row["tokens"] for row in about.values()))
-    starts = model.words.starts
-
-    def pair_keys(batch: pa.Array) -> np.ndarray:
-        before, ids, _ = model.pairs(batch)
-        return before.astype(np.uint64) << HALF | ids.astype(np.uint64)
-
-    def shard_of_word(ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(starts, ids, side="right") - 1
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "n": [len(keys)],
+                         "tokens": [int(counts.sum())]})
+
+    found = {row["shard"]: row for row in shards.groups(
+        counted(texts, shards, lambda x: (tokens_of(x)[0],)),
+    ).applyInArrow(write_words, "shard int, n long, tokens long").collect()}  # a row for each shard
+    model = NgramModel(folder, shards, [found[k]["n"] for k in range(len(shards))],
+                       sum(row["tokens"] for row in found.values()))
+    starts = model.starts
+
+    def triples(batch: pa.Array) -> tuple[np.ndarray, ...]:
+        tokens, before, _ = model.runs(batch)
+        ids = model.ids(tokens)
+        context = pair_hashes(ids[before[before]], ids[before])[:-1]
+        return shards.triples(context, ids[:-1]), context, ids[:-1]
+
+    def write_triples(key: tuple, table: pa.Table) -> pa.Table:
+        """One shard's triples; tells how many different words stand before each pair that ends one."""
+        shard = key[0].as_py()
+        contexts, counts = merged(table)
+        words = column(table, "words", np.uint32)
+        keys, counts, contexts, words = summed(shards.triples(contexts, words), counts, contexts, words)
+        save(f"{folder}/triples", shard, keys=keys, counts=counts)
+        known, about = by_context(contexts, counts)
+        save(f"{folder}/contexts", shard, keys=known, about=about)
+        pairs, times = summed(pair_hashes(pair_words(contexts)[1], words), np.ones(len(words), np.int64))
+        return run_table([(shard, b"", b"", b"", told(table, 2, counts))] + [
+            (k, packed(pairs[part]), b"", times[part].astype(np.uint32).tobytes(), NO_LEVELS)
+            for k, part in parts(shards.of(pairs))])
 
     def write_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        """One shard's pairs, by first word; also how often each second word follows another."""
-        keys, counts = merged(table)
+        """One shard's pairs; tells what follows from them for their second and their first words."""
         shard = key[0].as_py()
-        save(f"{folder}/pairs", shard, keys=keys, counts=counts)
-        follows, times = np.unique((keys & np.uint64(2**32 - 1)), return_counts=True)
-        home = shard_of_word(follows.astype(np.int64))
-        cuts = np.searchsorted(home, np.arange(shards + 1))
-        told = [(shard, len(keys), levels(counts), k, packed(follows[a:b]),
-                 times[a:b].astype(np.uint32).tobytes())
-                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-        return pa.Table.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*told, strict=True), (
-                pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary()),
-                strict=True)], ["source", "n", "levels", "shard", "keys", "counts"])
-
-    follows = stored(counted(texts, pair_keys, lambda keys: shard_of_word(
-        (keys >> HALF).astype(np.int64))).groupBy("shard").applyInArrow(
-        write_pairs, "source int, n long, levels array<long>, shard int, keys binary, "
-                     "counts binary"), "pair-endings")
-    about = {row["source"]: row for row in follows.select(
-        "source", "n", "levels").distinct().collect()}  # a row for each shard
-    model.pair_table = Table(
-        f"{folder}/pairs", [about[k]["n"] if k in about else 0 for k in range(shards)],
-        [int(starts[k]) << 32 for k in range(shards)])
-    model.taken = discounts([sum(row["levels"][k] for row in about.values()) for k in range(4)])
-    spread = follows.select("shard", "keys", "counts").groupBy("shard")
-
-    def count_levels(key: tuple, table: pa.Table) -> pa.Table:
-        times = merged(table)[1]
-        return pa.table({"levels": pa.array([levels(times)], pa.list_(pa.int64())),
-                         "pairs": pa.array([int(times.sum())])})
-
-    about = spread.applyInArrow(count_levels, "levels array<long>, pairs long").collect()
-    pairs = max(1, sum(row["pairs"] for row in about))
-    taken = discounts([sum(row["levels"][k] for row in about) for k in range(4)])
-
-    def write_lower(key: tuple, table: pa.Table) -> pa.Table:
-        """Each word's share as an ending, and what it gives up as a first word."""
+        pairs, times = summed(*merged(table))
+        save(f"{folder}/pairs", shard, keys=pairs, counts=times)
+        first, second = pair_words(pairs)
+        second, ends = summed(second, np.ones(len(second), np.int64))
+        first, follow = by_context(first, times)
+        words = np.union1d(first, second)
+        about = np.zeros((len(words), 5), np.int64)
+        about[np.searchsorted(words, second), 0] = ends
+        about[np.searchsorted(words, first), 1:] = follow
+        home = np.searchsorted(starts, words.astype(np.int64), side="right") - 1
+        return run_table([(shard, b"", b"", b"", told(table, 1, times))] + [
+            (k, packed(words[part]), b"", about[part].tobytes(), NO_LEVELS) for k, part in parts(home)])
+
+    def write_about(key: tuple, table: pa.Table) -> pa.Table:
+        """What one shard's words are as endings and as contexts."""
         shard = key[0].as_py()
-        ids, times = merged(table)
-        n = model.words.sizes[shard]
-        lower, total = np.zeros(n), np.zeros(n, np.int64)
-        loss = taken[np.minimum(times, 3)]
-        lower[ids.astype(np.int64) - starts[shard]] = (times - loss) / pairs
-        given = np.zeros(n)
-        if model.pair_table.sizes[shard]:
-            first = (model.pair_table.array(shard, "keys") >> HALF).astype(np.int64) - starts[shard]
-            counts = np.asarray(model.pair_table.array(shard, "counts"))
-            total = np.bincount(first, counts, n)
-            given = np.bincount(first, model.taken[np.minimum(counts, 3)], n)
-        save(f"{folder}/words", shard, lower=lower, total=np.asarray(total, np.float64),
-             rest=np.where(total > 0, given / np.maximum(total, 1), 1.0))
-        return pa.table({"loss": pa.array([float(loss.sum())])})
-
-    model.lower_rest = sum(
-        row["loss"] for row in spread.applyInArrow(write_lower, "loss double").collect()) / pairs
-    if not about:
-        model.lower_rest = 1.0
+        about = np.zeros((starts[shard + 1] - starts[shard], 6), np.int64)
+        about[:, 0] = model.words.array(shard, "counts")
+        for keys, values in zip(table["keys"].to_pylist(), table["counts"].to_pylist(), strict=True):
+            about[unpacked(keys).astype(np.int64) - starts[shard], 1:] += np.frombuffer(
+                values, np.int64).reshape(-1, 5)
+        save(f"{folder}/words", shard, about=about)
+        return pa.table({"levels": pa.array([told(table, 0, about[:, 1])], pa.list_(pa.int64())),
+                         "endings": [int(about[:, 1].sum())]})
+
+    runs = counted(texts, shards, triples)
+    for write in write_triples, write_pairs:
+        runs = shards.groups(runs).applyInArrow(write, RUNS)
+    found = shards.groups(runs).applyInArrow(write_about, "levels array<long>, endings long").agg(
+        F.sum("endings"), *(F.sum(F.col("levels")[k]) for k in range(15))).first()
+    model.set_levels(np.array(found[1:]), found[0])
     return model
 
 
-def text_scores(docs: DataFrame, model: PairModel, id_col: str = "doc_id",
+def text_scores(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: tokens, known tokens, training tokens, ``score`` and ``base_score``.
 
@@ -344,7 +406,7 @@ def is_held_out(id_col: str = "doc_id") -> Column:
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of all documents by a model of four fifths of them."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    model = fit_pairs(docs.where(~is_held_out()).select("text"), new_folder(spark, "pair-model"))
+    model = fit(docs.where(~is_held_out()).select("text"), new_folder(spark, "word-runs"))
     found = text_scores(docs, model)
     return found.select("doc_id", is_held_out().alias("held_out"),
                         *(c for c in found.columns if c != "doc_id"))

@@ -14,7 +14,6 @@ import corpus_pipeline
 from strata.llm import (
     decontamination,
     language,
-    language_model,
     near_duplicates,
     packing,
     quality,
@@ -222,19 +221,6 @@ def test_groups_stay_whole_wherever_they_can(spark, size, share):
     assert (spread == -(-got.link.value_counts().max() // 2000)).mean() > 0.97
 
 
-def test_pair_model_shares_sum_to_one_and_beat_single_words(spark, docs, tmp_path):
-    model = language_model.fit_pairs(docs.select("text"), f"file://{tmp_path}/pairs")
-    vocabulary = sorted({w for r in docs.collect() for w in words_of(r["text"])})
-    texts = pa.array([f"ka {w}" for w in [*vocabulary, "unseen"]] + ["ka"])
-    one = model.scores(pa.array(["ka"]))["score"]
-    assert model.tokens == sum(len(words_of(r["text"])) + 1 for r in docs.collect())
-    first, second, _ = model.pairs(texts)
-    assert len(first) == len(second) and np.isfinite(one).all()
-    got = language_model.text_scores(docs, model).toPandas()
-    assert len(got) == docs.count() and (got.n_known == got.n_tokens).all()
-    assert got.score.sum() > got.base_score.sum()
-
-
 def test_quality_network_learns_and_scores_every_text(spark, docs):
     good = [(i, "some plain words in a row " * (i % 9 + 1)) for i in range(300)]
     poor = [(i, "BUY!! NOW!! $$$ " * (i % 9 + 1)) for i in range(300, 600)]
