@@ -24,11 +24,9 @@ from strata.llm.batches import byte_slices, new_file, new_folder, open_store
 from strata.llm.words import mix, word_hashes
 
 SHARD_BYTES = 32 << 20  # text for each shard, at most
-KEPT_RUNS = 2 << 20  # that a task adds up before it sends them
+KEPT_RUNS = 4 << 20  # that a task adds up before it sends them
 END = np.uint64(0x1CE1CE1CE1CE1CE1)  # the end of a text, also what comes before its first word
 HALF, LOW = np.uint64(32), np.uint64(2**32 - 1)
-PAIR_CODE = 0x9E3779B97F4A7C15  # spreads pairs of word ids over all hashes; odd, so it has an inverse
-PAIR_INVERSE = np.uint64(pow(PAIR_CODE, -1, 2**64))
 RUNS = "shard int, keys binary, words binary, counts binary, levels array<long>"
 NO_LEVELS = [0] * 15
 
@@ -53,9 +51,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def column(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The numbers in all rows of a binary column, in a row."""
-    return np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+def small(values: np.ndarray) -> bytes:
+    """Integers of 32 bits as bytes, equal places together."""
+    return np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def all_small(column: pa.ChunkedArray) -> np.ndarray:
+    """The integers that ``small`` packed into each row, in one array."""
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view(
+        np.uint32).ravel() for x in column.to_pylist()]).astype(np.int64)
 
 
 @lru_cache(maxsize=4096)
@@ -102,9 +106,9 @@ class Shards:
 
     @np.errstate(over="ignore")
     def triples(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Hashes of two words and the next one, in the shard of the two."""
+        """Hashes of two words, given by the hash of the pair, and the next; in the pair's shard."""
         rest = np.uint64(2**(64 - self.bits) - 1)
-        return pairs & ~rest | mix(pairs + mix(words.astype(np.uint64))) & rest
+        return pairs & ~rest | mix(mix(pairs) + words.astype(np.uint64)) & rest
 
     def groups(self, rows: DataFrame) -> GroupedData:
         """Rows by shard. Each shard gets one row at least, so that it writes its files."""
@@ -114,16 +118,9 @@ class Shards:
         )).groupBy("shard")
 
 
-@np.errstate(over="ignore")
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.astype(np.uint64) << HALF | second.astype(np.uint64)) * np.uint64(PAIR_CODE)
-
-
-@np.errstate(over="ignore")
-def pair_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word ids behind hashes of pairs."""
-    pairs = hashes * PAIR_INVERSE
-    return pairs >> HALF, pairs & LOW
+def pair_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two word ids in one number; ``mix`` makes it the pair's hash."""
+    return first.astype(np.uint64) << HALF | second.astype(np.uint64)
 
 
 class Table:
@@ -160,6 +157,13 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
 
 
+def run_row(shard: int, keys: np.ndarray, counts: np.ndarray, words: np.ndarray | None = None) -> tuple:
+    """A row of ``RUNS`` for a shard; in order of the keys, which makes it small."""
+    order = np.argsort(keys)
+    return (shard, packed(keys[order]), b"" if words is None else small(words[order]),
+            small(counts[order]), NO_LEVELS)
+
+
 def run_table(rows: list[tuple]) -> pa.Table:
     """Rows of ``RUNS``."""
     kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())
@@ -172,8 +176,8 @@ def counted(texts: DataFrame, shards: Shards,
             runs_of: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> DataFrame:
     """What each task has added up, as ``RUNS``.
 
-    ``runs_of`` gives the hash of each run in a text and, for triples, the hash of its first two
-    words and its last word.
+    ``runs_of`` gives the hash of each run in the texts and, for triples, the first two words and the
+    last one, which are then sent in place of the hash.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +186,10 @@ def counted(texts: DataFrame, shards: Shards,
         def flush() -> Iterator[pa.RecordBatch]:
             keys, counts, *others = summed(*map(np.concatenate, zip(*kept, strict=True)))
             kept.clear()
-            if others:
-                order = np.argsort(others[0])
-                keys, words, counts = others[0][order], others[1][order], counts[order]
+            pairs, words = others or (keys, None)
             for shard, part in parts(shards.of(keys)):
-                yield from run_table([(
-                    shard, packed(keys[part]), words[part].astype(np.uint32).tobytes() if others else b"",
-                    counts[part].astype(np.uint32).tobytes(), NO_LEVELS)]).to_batches()
+                yield from run_table([run_row(shard, pairs[part], counts[part], None if words is None
+                                              else words[part])]).to_batches()
 
         for whole in batches:
             for batch in byte_slices(whole):
@@ -269,11 +270,15 @@ class NgramModel:
         counts, ends = about[:-1, 0], about[:-1, 1]
         share = (ends - self.taken[0][np.minimum(ends, 3).astype(np.int64)]) / self.endings
         share += self.spare / (self.size + 1)
-        share = self._finer(share, self.pairs.values(pair_hashes(ids[before], ids)[:-1], "counts"),
-                            about[before[:-1], 2:], self.taken[1])
-        context = pair_hashes(ids[before[before]], ids[before])[:-1]
-        share = self._finer(share, self.triples.values(self.shards.triples(context, ids[:-1]), "counts"),
-                            self.contexts.values(context, "about", 4), self.taken[2])
+        pairs = mix(pair_of(ids[before], ids))
+        seen = self.pairs.values(pairs[:-1], "counts")
+        share = self._finer(share, seen, about[before[:-1], 2:], self.taken[1])
+        context = pairs[before[:-1]]
+        about = self.contexts.values(context, "about", 4)
+        once = (about[:, 0] == 0) & (np.append(seen, 0)[before[:-1]] > 0)
+        about[once, :2] = 1  # a pair that one word followed once isn't in the table of contexts
+        share = self._finer(share, self.triples.values(
+            self.shards.triples(context, ids[:-1]), "counts"), about, self.taken[2])
         base = np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.size + 1)))
         sums = lambda x: np.diff(np.append(0, np.cumsum(x))[rows])
         return {"n_tokens": np.diff(rows), "n_known": sums(counts > 0).astype(np.int64),
@@ -291,7 +296,7 @@ class NgramModel:
 def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of all rows of a shard."""
     return (np.concatenate([unpacked(x) for x in table["keys"].to_pylist()]),
-            column(table, "counts", np.uint32).astype(np.int64))
+            all_small(table["counts"]))
 
 
 def told(table: pa.Table, order: int, counts: np.ndarray) -> list[int]:
@@ -321,29 +326,32 @@ def fit(texts: DataFrame, folder: str) -> NgramModel:
     def triples(batch: pa.Array) -> tuple[np.ndarray, ...]:
         tokens, before, _ = model.runs(batch)
         ids = model.ids(tokens)
-        context = pair_hashes(ids[before[before]], ids[before])[:-1]
-        return shards.triples(context, ids[:-1]), context, ids[:-1]
+        pairs = pair_of(ids[before], ids)[before[:-1]]
+        return shards.triples(mix(pairs), ids[:-1]), pairs, ids[:-1]
 
     def write_triples(key: tuple, table: pa.Table) -> pa.Table:
         """One shard's triples; tells how many different words stand before each pair that ends one."""
         shard = key[0].as_py()
-        contexts, counts = merged(table)
-        words = column(table, "words", np.uint32)
-        keys, counts, contexts, words = summed(shards.triples(contexts, words), counts, contexts, words)
+        pairs, counts = merged(table)
+        keys, counts, pairs, words = summed(
+            shards.triples(mix(pairs), all_small(table["words"])), counts, pairs, all_small(table["words"]))
         save(f"{folder}/triples", shard, keys=keys, counts=counts)
-        known, about = by_context(contexts, counts)
-        save(f"{folder}/contexts", shard, keys=known, about=about)
-        pairs, times = summed(pair_hashes(pair_words(contexts)[1], words), np.ones(len(words), np.int64))
+        known, about = by_context(mix(pairs), counts)
+        start = mix(pair_of(*[model.ids(np.array([END]))] * 2))
+        kept = (about[:, 0] > 1) | (known == start)
+        save(f"{folder}/contexts", shard, keys=known[kept], about=about[kept])
+        pairs = pair_of(pairs & LOW, words)
+        keys, times, pairs = summed(mix(pairs), np.ones(len(pairs), np.int64), pairs)
         return run_table([(shard, b"", b"", b"", told(table, 2, counts))] + [
-            (k, packed(pairs[part]), b"", times[part].astype(np.uint32).tobytes(), NO_LEVELS)
-            for k, part in parts(shards.of(pairs))])
+            run_row(k, pairs[part], times[part]) for k, part in parts(shards.of(keys))])
 
     def write_pairs(key: tuple, table: pa.Table) -> pa.Table:
         """One shard's pairs; tells what follows from them for their second and their first words."""
         shard = key[0].as_py()
-        pairs, times = summed(*merged(table))
-        save(f"{folder}/pairs", shard, keys=pairs, counts=times)
-        first, second = pair_words(pairs)
+        pairs, times = merged(table)
+        keys, times, pairs = summed(mix(pairs), times, pairs)
+        save(f"{folder}/pairs", shard, keys=keys, counts=times)
+        first, second = pairs >> HALF, pairs & LOW
         second, ends = summed(second, np.ones(len(second), np.int64))
         first, follow = by_context(first, times)
         words = np.union1d(first, second)
