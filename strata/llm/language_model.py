@@ -9,6 +9,7 @@ search, so a model may be larger than their memory.
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -17,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,25 +43,26 @@ def summed(keys: np.ndarray, counts: np.ndarray, *others: np.ndarray) -> list[np
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Rising or small integers as bytes, equal places together, for the shuffle to compress."""
+    """Integers as compressed bytes, equal places together; smallest if they rise or are small."""
     steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def small(values: np.ndarray) -> bytes:
-    """Integers of 32 bits as bytes, equal places together."""
-    return np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Integers of 32 bits as compressed bytes, equal places together."""
+    planes = values.astype(np.uint32).reshape(-1).view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def all_small(column: pa.ChunkedArray) -> np.ndarray:
-    """The integers that ``small`` packed into each row, in one array."""
-    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view(
-        np.uint32).ravel() for x in column.to_pylist()]).astype(np.int64)
+def all_of(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The integers packed into all rows of a column; uint64 from ``packed``, uint32 from ``small``."""
+    width, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for data in column.to_pylist():
+        if data:
+            planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+            values = np.ascontiguousarray(planes.T).view(kind).ravel()
+            found.append(np.cumsum(values, dtype=kind) if width == 8 else values)
+    return np.concatenate(found)
 
 
 @lru_cache(maxsize=4096)
@@ -76,13 +79,18 @@ def mapped(uri: str) -> np.ndarray:
 
 
 def save(folder: str, shard: int, **arrays: np.ndarray) -> None:
-    """Write arrays, each in the narrowest type that holds its numbers."""
+    """Write unsigned arrays as they are; of counts one byte each, and apart those from 255 on."""
     for name, array in arrays.items():
-        if array.dtype != np.uint64:
-            array = array.astype(np.min_scalar_type(int(array.max(initial=0))))
-        with new_file(f"{folder}/{shard:06d}-{name}.npy") as out:
-            np.lib.format.write_array_header_1_0(out, np.lib.format.header_data_from_array_1_0(array))
-            out.write(array.tobytes())
+        files = {name: array}
+        if array.dtype == np.int64:
+            large = np.flatnonzero(array >= 255)
+            files = {name: np.minimum(array, 255).astype(np.uint8),
+                     f"{name}-large": np.stack([large, array.ravel()[large]])}
+        for file, values in files.items():
+            with new_file(f"{folder}/{shard:06d}-{file}.npy") as out:
+                np.lib.format.write_array_header_1_0(
+                    out, np.lib.format.header_data_from_array_1_0(values))
+                out.write(values.tobytes())
 
 
 def parts(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -143,11 +151,21 @@ class Table:
     def array(self, shard: int, name: str) -> np.ndarray:
         return mapped(f"{self.folder}/{shard:06d}-{name}.npy")
 
+    def counts(self, shard: int, name: str, places: np.ndarray) -> np.ndarray:
+        """Counts at places of a shard, a row for each."""
+        found = self.array(shard, name)
+        out = found[places].reshape(len(places), math.prod(found.shape[1:])).astype(np.int64)
+        row, column = np.nonzero(out == 255)
+        if len(row):
+            at, large = self.array(shard, f"{name}-large")
+            out[row, column] = large[np.searchsorted(at, places[row] * out.shape[1] + column)]
+        return out
+
     def values(self, keys: np.ndarray, name: str, width: int = 1) -> np.ndarray:
-        """A row of ``width`` values for each key, zeros for an unknown one."""
+        """A row of ``width`` counts for each key, zeros for an unknown one."""
         out = np.zeros((len(keys), width))
         for shard, rows, places in self.hits(keys):
-            out[rows] = self.array(shard, name)[places].reshape(-1, width)
+            out[rows] = self.counts(shard, name, places)
         return out
 
 
@@ -228,11 +246,8 @@ def by_context(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 class NgramModel:
     """What workers need to score texts: where the tables are, and a few totals."""
 
-    def __init__(self, folder: str, shards: Shards, sizes: list[int], tokens: int):
-        self.shards, self.tokens, self.size = shards, tokens, sum(sizes)
-        if self.size >= 2**32 - 1:
-            raise ValueError(f"{self.size} distinct words do not fit into ids of 32 bits")
-        self.starts = np.append(0, np.cumsum(sizes)).astype(np.int64)  # of each shard's word ids
+    def __init__(self, folder: str, shards: Shards, size: int, tokens: int):
+        self.shards, self.tokens, self.size = shards, tokens, size
         self.words, self.pairs, self.contexts, self.triples = (
             Table(f"{folder}/{name}", shards) for name in ("words", "pairs", "contexts", "triples"))
 
@@ -254,12 +269,12 @@ class NgramModel:
         return np.append(tokens, END), before, rows
 
     def ids(self, tokens: np.ndarray, about: np.ndarray | None = None) -> np.ndarray:
-        """Places in the vocabulary, its size for an unknown word; fills ``about`` for known ones."""
-        out = np.full(len(tokens), self.size, np.int64)
+        """Ids of words, ``LOW`` for an unknown one; fills ``about`` for known ones."""
+        out = np.full(len(tokens), LOW, np.uint64)
         for shard, rows, places in self.words.hits(tokens):
-            out[rows] = self.starts[shard] + places
+            out[rows] = self.words.array(shard, "ids")[places]
             if about is not None:
-                about[rows] = self.words.array(shard, "about")[places]
+                about[rows] = self.words.counts(shard, "about", places)
         return out
 
     def scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -295,8 +310,7 @@ class NgramModel:
 
 def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of all rows of a shard."""
-    return (np.concatenate([unpacked(x) for x in table["keys"].to_pylist()]),
-            all_small(table["counts"]))
+    return all_of(table["keys"], np.uint64), all_of(table["counts"], np.uint32).astype(np.int64)
 
 
 def told(table: pa.Table, order: int, counts: np.ndarray) -> list[int]:
@@ -311,17 +325,19 @@ def fit(texts: DataFrame, folder: str) -> NgramModel:
     shards = Shards(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def write_words(key: tuple, table: pa.Table) -> pa.Table:
+        """One shard's words. Frequent ones get small ids, which travel in fewer bytes."""
+        shard = key[0].as_py()
         keys, counts = summed(*merged(table))
-        save(f"{folder}/words", key[0].as_py(), keys=keys, counts=counts)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "n": [len(keys)],
-                         "tokens": [int(counts.sum())]})
+        if len(keys) * len(shards) >= 2**32 - 1:
+            raise ValueError("more distinct words than ids of 32 bits")
+        ids = np.empty(len(keys), np.uint32)
+        ids[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * len(shards) + shard
+        save(f"{folder}/words", shard, keys=keys, counts=counts, ids=ids)
+        return pa.table({"n": [len(keys)], "tokens": [int(counts.sum())]})
 
-    found = {row["shard"]: row for row in shards.groups(
-        counted(texts, shards, lambda x: (tokens_of(x)[0],)),
-    ).applyInArrow(write_words, "shard int, n long, tokens long").collect()}  # a row for each shard
-    model = NgramModel(folder, shards, [found[k]["n"] for k in range(len(shards))],
-                       sum(row["tokens"] for row in found.values()))
-    starts = model.starts
+    found = shards.groups(counted(texts, shards, lambda x: (tokens_of(x)[0],))).applyInArrow(
+        write_words, "n long, tokens long").agg(F.sum("n"), F.sum("tokens")).first()
+    model = NgramModel(folder, shards, *found)
 
     def triples(batch: pa.Array) -> tuple[np.ndarray, ...]:
         tokens, before, _ = model.runs(batch)
@@ -333,8 +349,9 @@ def fit(texts: DataFrame, folder: str) -> NgramModel:
         """One shard's triples; tells how many different words stand before each pair that ends one."""
         shard = key[0].as_py()
         pairs, counts = merged(table)
+        words = all_of(table["words"], np.uint32)
         keys, counts, pairs, words = summed(
-            shards.triples(mix(pairs), all_small(table["words"])), counts, pairs, all_small(table["words"]))
+            shards.triples(mix(pairs), words), counts, pairs, words)
         save(f"{folder}/triples", shard, keys=keys, counts=counts)
         known, about = by_context(mix(pairs), counts)
         start = mix(pair_of(*[model.ids(np.array([END]))] * 2))
@@ -358,18 +375,21 @@ def fit(texts: DataFrame, folder: str) -> NgramModel:
         about = np.zeros((len(words), 5), np.int64)
         about[np.searchsorted(words, second), 0] = ends
         about[np.searchsorted(words, first), 1:] = follow
-        home = np.searchsorted(starts, words.astype(np.int64), side="right") - 1
+        home = (words % np.uint64(len(shards))).astype(np.int64)
+        order = np.argsort(home, kind="stable")
         return run_table([(shard, b"", b"", b"", told(table, 1, times))] + [
-            (k, packed(words[part]), b"", about[part].tobytes(), NO_LEVELS) for k, part in parts(home)])
+            (k, packed(words[order[part]]), b"", small(about[order[part]]), NO_LEVELS)
+            for k, part in parts(home[order])])
 
     def write_about(key: tuple, table: pa.Table) -> pa.Table:
         """What one shard's words are as endings and as contexts."""
         shard = key[0].as_py()
-        about = np.zeros((starts[shard + 1] - starts[shard], 6), np.int64)
-        about[:, 0] = model.words.array(shard, "counts")
-        for keys, values in zip(table["keys"].to_pylist(), table["counts"].to_pylist(), strict=True):
-            about[unpacked(keys).astype(np.int64) - starts[shard], 1:] += np.frombuffer(
-                values, np.int64).reshape(-1, 5)
+        ranks = model.words.array(shard, "ids") // len(shards)
+        about = np.zeros((len(ranks), 5), np.int64)  # in order of the ids
+        np.add.at(about, all_of(table["keys"], np.uint64).astype(np.int64) // len(shards),
+                  all_of(table["counts"], np.uint32).reshape(-1, 5))
+        counts = model.words.counts(shard, "counts", np.arange(len(ranks)))
+        about = np.concatenate([counts.reshape(-1, 1), about[ranks]], axis=1)
         save(f"{folder}/words", shard, about=about)
         return pa.table({"levels": pa.array([told(table, 0, about[:, 1])], pa.list_(pa.int64())),
                          "endings": [int(about[:, 1].sum())]})
