@@ -409,7 +409,8 @@ def text_scores(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
 
     A text's tokens are its words and one end; a null or empty text is the end alone. ``score`` is
     the model's log10 probability of the whole text, ``base_score`` that of smoothed single words.
-    Repeated rows and null ids are scored like any other.
+    Repeated rows and null ids are scored like any other, and an empty table gives an empty result. A model
+    of no texts knows no word and gives each token the same share, 1.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
