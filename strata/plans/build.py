@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import numeric, text
-from strata.operators import quantiles
+from strata.operators import partitions, quantiles
 from strata.plans import layers, marts, models, suite
 from strata.plans.layers import BRONZE_FEEDS, BRONZE_SCHEMAS, Layers, silver_select_sql
 from strata.plans.models import LAYERS, MODELS, ModelInfo, build_gold, downstream
@@ -153,7 +153,7 @@ class BuildResult:
 def _definitions() -> str:
     """Fingerprint of the code that defines the models, so that changed marts are built anew."""
     return sinks.fingerprint(*map(inspect.getsource, (
-        marts, layers, models, numeric, text, quantiles, feeds, schemas)))
+        marts, layers, models, numeric, text, partitions, quantiles, feeds, schemas)))
 
 
 class Build:
