@@ -2,8 +2,8 @@
 its keys were sent again with changed values.
 
 Each feed is grouped by all of its columns, so exact copies collapse to one row with a copy
-count (map-side, before any shuffle), and the key statistics are taken over those distinct
-rows. A key held by more than one distinct row was re-sent with changed values.
+count, and the key statistics are taken over those distinct rows. Rows are dealt out before they are
+grouped: hardly any are copies, so grouping them twice would only fill memory. A key held by more than one distinct row was re-sent with changed values.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.partitions import parts_for
+
 FEED_PROFILE_COLUMNS = [
     "feed", "rows", "distinct_rows", "repeated_rows", "keyed_by", "keys", "resent_keys",
     "null_key_rows",
@@ -29,7 +31,7 @@ FEED_KEYS = {
 
 def feed_profile(feed: str, df: DataFrame, key: str | None) -> DataFrame:
     """One profile row for a feed (see module docstring)."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = df.repartition(parts_for(df), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     if key is None:
         stats = versions.agg(
             F.sum("_copies").cast("bigint").alias("rows"),
