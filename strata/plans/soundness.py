@@ -50,6 +50,8 @@ def judged(rows: DataFrame, rule: SoundRule, parents: DataFrame | None = None) -
     reason = F.when(missing, "not_null")
     if rule.parent:
         known = parents.select(F.col(rule.parent[0]).alias("_parent"))
+        if not rule.key:  # the largest table passes by its parents' keys instead of being sorted
+            known = known.hint("shuffle_hash")
         rows = rows.join(known, F.col(rule.parent[0]) == F.col("_parent"), "left")
         reason = reason.when(F.col("_parent").isNull(), "relationships")
     if rule.amount:

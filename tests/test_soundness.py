@@ -6,6 +6,7 @@ import pytest
 
 from strata.jobs import layers
 from strata.plans.layers import Layers
+from strata.plans.soundness import RULES, judged
 
 TABLES = ("silver_customers", "silver_parts", "silver_orders", "silver_lineitems")
 
@@ -62,3 +63,11 @@ def test_sound_rows_have_one_row_a_key_and_known_parents(spark, odd):
     assert orders.join(customers, "customer_key", "left_anti").count() == 0
     assert lines.join(orders, "order_key", "left_anti").count() == 0
     assert spark.table("silver_quarantine.silver_orders").where("reason = 'kept'").count() == 0
+
+
+def test_lines_are_not_sorted_to_find_their_orders(spark, odd, capsys):
+    silver = Layers(spark, odd)
+    orders = silver["silver_orders"].select("order_key").distinct()
+    judged(silver["silver_lineitems"], RULES["silver_lineitems"], orders).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
