@@ -65,9 +65,14 @@ def test_sound_rows_have_one_row_a_key_and_known_parents(spark, odd):
     assert spark.table("silver_quarantine.silver_orders").where("reason = 'kept'").count() == 0
 
 
-def test_lines_are_not_sorted_to_find_their_orders(spark, odd, capsys):
-    silver = Layers(spark, odd)
-    orders = silver["silver_orders"].select("order_key").distinct()
-    judged(silver["silver_lineitems"], RULES["silver_lineitems"], orders).explain()
+def test_lines_are_not_sorted_to_find_their_orders(spark, capsys):
+    # Made-up lines and orders for the test.
+    lines = spark.createDataFrame(
+        [(1, 5), (1, 5), (2, 5), (3, -1), (None, 5)], "order_key long, quantity int")
+    orders = spark.createDataFrame([(1,), (3,)], "order_key long")
+    found = judged(lines, RULES["silver_lineitems"], orders)
+    found.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert Counter(row["reason"] for row in found.collect()) == {
+        "kept": 2, "relationships": 1, "between": 1, "not_null": 1}
